@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abode.functions.text import ascii_digits
@@ -23,29 +23,34 @@ CONDITION_REGEX = r"(?U)^\w+\s*([<>=!]+)\s*([0-9０-９.]+)\n?\z"
 _PY_CONDITION = re.compile(r"\w+\s*([<>=!]+)\s*([0-9０-９.]+)\n?")
 
 
-def condition_parts(cond: Column) -> Column:
-    """Parse a condition into ``struct(reason, op, bound)``.
+def with_condition_parts(df: DataFrame, cond: str, prefix: str) -> DataFrame:
+    """Parse the condition column ``cond`` into ``<prefix>_reason``,
+    ``<prefix>_op`` and ``<prefix>_bound``.
 
     reason is 'empty', 'no_match' (grammar or operator rejected),
-    'bad_number' (the digits and dots are not one decimal) or 'applied'.
-    op and bound are set only when applied.
+    'bad_number' (the digits and dots are not one decimal) or 'applied';
+    op and bound are set only when applied.  The regular expression runs in
+    its own projection so each condition is matched once.
     """
-    matched = cond.rlike(CONDITION_REGEX)
-    raw_op = F.regexp_extract(cond, CONDITION_REGEX, 1)
-    raw_bound = F.regexp_extract(cond, CONDITION_REGEX, 2)
-    bound = ascii_digits(raw_bound).try_cast("double")
-    reason = (F.when(cond == "", F.lit("empty"))
-               .when(~matched | ~raw_op.isin(*OPERATORS), F.lit("no_match"))
-               .when(bound.isNull(), F.lit("bad_number"))
+    raw_op, raw_bound, bound = f"{prefix}__op", f"{prefix}__digits", f"{prefix}__num"
+    staged = df.withColumns({
+        raw_op: F.regexp_extract(F.col(cond), CONDITION_REGEX, 1),
+        raw_bound: F.regexp_extract(F.col(cond), CONDITION_REGEX, 2),
+    }).withColumn(bound, ascii_digits(F.col(raw_bound)).try_cast("double"))
+    reason = (F.when(F.col(cond).isNull(), F.lit(None).cast("string"))
+               .when(F.col(cond) == "", F.lit("empty"))
+               .when(~F.col(raw_op).isin(*OPERATORS), F.lit("no_match"))
+               .when(F.col(bound).isNull(), F.lit("bad_number"))
                .otherwise(F.lit("applied")))
-    applied = reason == "applied"
-    return F.struct(reason.alias("reason"),
-                    F.when(applied, raw_op).alias("op"),
-                    F.when(applied, bound).alias("bound"))
+    out = staged.withColumn(f"{prefix}_reason", reason)
+    applied = F.col(f"{prefix}_reason") == "applied"
+    return (out.withColumns({f"{prefix}_op": F.when(applied, F.col(raw_op)),
+                             f"{prefix}_bound": F.when(applied, F.col(bound))})
+               .drop(raw_op, raw_bound, bound))
 
 
 def parse_condition(text: object) -> tuple[str, float] | None:
-    """Python form of :func:`condition_parts` for a literal condition:
+    """Python form of :func:`with_condition_parts` for a literal condition:
     ``(op, bound)`` when it applies, else None."""
     if not isinstance(text, str) or text == "":
         return None

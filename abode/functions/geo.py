@@ -14,8 +14,6 @@ out-of-range coordinates.
 from __future__ import annotations
 
 import math
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,42 +62,37 @@ def cell_of(df: DataFrame, lat: str, lon: str, cell_km: Column | float) -> DataF
                .drop("_px", "_py", "_pz"))
 
 
-def _offsets() -> Column:
-    """The 27 neighbor offsets, own cube included."""
-    return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-                     for dx, dy, dz in product((-1, 0, 1), repeat=3)])
-
-
-def _gap(coord: Column, cell: Column, offset: Column, side: Column) -> Column:
-    """Distance along one axis from a point to the neighboring cube at ``offset``."""
-    return (F.when(offset == 0, F.lit(0.0))
-             .when(offset < 0, coord - cell * side)
-             .otherwise((cell + 1) * side - coord))
+def _gap_sql(axis: str, offset: str) -> str:
+    """Distance along one axis from the point to the cube ``offset`` steps away."""
+    return (f"CASE WHEN {offset} = 0 THEN 0D "
+            f"WHEN {offset} < 0 THEN _p{axis} - (_b{axis} + {offset} + 1) * _side "
+            f"ELSE (_b{axis} + {offset}) * _side - _p{axis} END")
 
 
 def reachable_cells(df: DataFrame, lat: str, lon: str, radius_km: Column | float,
-                    cell_km: Column | float) -> DataFrame:
-    """Explode each point to the cubes (side ``cell_km`` >= ``radius_km``)
-    that its ball of ``radius_km`` touches, as ``cx, cy, cz`` rows.
-
-    Of the 27 neighbors, only the reachable ones are kept, which is usually
-    about a third of them for a side close to the radius.
+                    cell_km: Column | float, reach: int = 1) -> DataFrame:
+    """Explode each point to the cubes of side ``cell_km`` that its ball of
+    ``radius_km`` touches, as ``cx, cy, cz`` rows.
+
+    The side must be at least ``radius_km / reach``; cubes up to ``reach``
+    steps away on each axis are considered and only those the ball reaches
+    are kept.  A larger reach with smaller cubes trims the candidate area
+    around the circle at the price of more, smaller join keys.
     """
     side = cell_km if isinstance(cell_km, Column) else F.lit(float(cell_km))
     radius = radius_km if isinstance(radius_km, Column) else F.lit(float(radius_km))
     out = with_xyz(df, lat, lon, "_p")
-    x, y, z = F.col("_px"), F.col("_py"), F.col("_pz")
-    bx, by, bz = F.floor(x / side), F.floor(y / side), F.floor(z / side)
-    reach = radius + F.lit(_REACH_SLACK_KM)
-
-    def near(o):
-        gx, gy, gz = _gap(x, bx, o["dx"], side), _gap(y, by, o["dy"], side), _gap(z, bz, o["dz"], side)
-        return gx * gx + gy * gy + gz * gz <= reach * reach
-
-    cells = F.transform(F.filter(_offsets(), near),
-                        lambda o: F.struct((bx + o["dx"]).alias("cx"), (by + o["dy"]).alias("cy"),
-                                           (bz + o["dz"]).alias("cz")))
-    return (out.withColumn("_cell", F.explode(cells))
+    out = out.withColumns({"_side": side, "_reach": radius + F.lit(_REACH_SLACK_KM)})
+    out = out.withColumns({"_bx": F.floor(F.col("_px") / F.col("_side")),
+                           "_by": F.floor(F.col("_py") / F.col("_side")),
+                           "_bz": F.floor(F.col("_pz") / F.col("_side"))})
+    steps = f"sequence({-reach}, {reach})"
+    offsets = (f"flatten(flatten(transform({steps}, i -> transform({steps}, j -> "
+               f"transform({steps}, k -> named_struct('dx', i, 'dy', j, 'dz', k))))))")
+    gaps = " + ".join(f"pow({_gap_sql(a, 'o.d' + a)}, 2)" for a in "xyz")
+    cells = (f"transform(filter({offsets}, o -> {gaps} <= _reach * _reach), "
+             f"o -> named_struct('cx', _bx + o.dx, 'cy', _by + o.dy, 'cz', _bz + o.dz))")
+    return (out.withColumn("_cell", F.explode(F.expr(cells)))
                .select(*[c for c in df.columns], "_cell.cx", "_cell.cy", "_cell.cz"))
 
 

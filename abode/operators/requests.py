@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abode.functions import json_values as J
-from abode.functions.conditions import condition_parts
+from abode.functions.conditions import with_condition_parts
 from abode.functions.text import unicode_trim
 
 CRITERIA_KEYS = ["location", "distance", "age", "size", "price", "labels_to_exclude", "labels_to_include"]
@@ -24,12 +24,12 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     object, ``message`` when its 'message' member is a JSON string (escapes
     resolved, nothing trimmed)."""
     body = F.col("body")
-    ok = J.is_single_object(body)
-    member = J.decode_members(body, ["message"])["message"]
-    return requests.select(
+    staged = requests.select(
         "request_id", "session_id", "received_at",
-        ok.alias("body_ok"),
-        F.when(ok, J.string_value(member)).alias("message"))
+        J.is_single_object(body).alias("body_ok"),
+        J.decode_members(body, ["message"])["message"].alias("_member"))
+    return staged.select("request_id", "session_id", "received_at", "body_ok",
+                         F.when(F.col("body_ok"), J.string_value(F.col("_member"))).alias("message"))
 
 
 def validate_requests(parsed: DataFrame) -> DataFrame:
@@ -83,26 +83,42 @@ def decode_criteria(validated: DataFrame, answers: DataFrame) -> DataFrame:
     'invalid_criteria' (a radius whose center is not two numbers or whose
     distance is not a number, or a label field that is not a list), else
     'decoded'.  Only decoded rows carry field values.
+
+    The work is staged in separate projections so each text is parsed once:
+    Spark does not inline an expensive expression into several consumers.
     """
     joined = validated.select("request_id", "status").join(
         answers.select("request_id", "succeeded", "model_text"), "request_id", "left")
-    text = extract_json_block(F.col("model_text"))
-    valid_json = J.is_single_object(text) & (J.object_key_count(text) > 0)
-    members = J.decode_members(text, CRITERIA_KEYS)
-    m = {k: members[k] for k in CRITERIA_KEYS}
-    radius_bad = (J.truthy(m["location"]) & J.truthy(m["distance"])
-                  & (~J.is_point(m["location"]) | ~J.is_number(m["distance"])))
-    labels_bad = ((J.truthy(m["labels_to_exclude"]) & ~J.is_array(m["labels_to_exclude"]))
-                  | (J.truthy(m["labels_to_include"]) & ~J.is_array(m["labels_to_include"])))
-    understood = F.coalesce(F.col("succeeded"), F.lit(False)) & F.coalesce(valid_json, F.lit(False))
+    texts = joined.select("request_id", "status", "succeeded",
+                          extract_json_block(F.col("model_text")).alias("_text"))
+    parsed = texts.select(
+        "request_id", "status",
+        (F.coalesce(F.col("succeeded"), F.lit(False))
+         & J.is_single_object(F.col("_text"))
+         & F.coalesce(J.object_key_count(F.col("_text")) > 0, F.lit(False))).alias("_understood"),
+        J.decode_members(F.col("_text"), CRITERIA_KEYS).alias("_m"))
+    typed = parsed.select(
+        "request_id", "status", "_understood",
+        *[F.col("_m")[k].alias(f"_v_{k}") for k in CRITERIA_KEYS])
+    flags = typed.select(
+        "*",
+        *[J.truthy(F.col(f"_v_{k}")).alias(f"_t_{k}") for k in
+          ("location", "distance", "labels_to_exclude", "labels_to_include")],
+        J.is_point(F.col("_v_location")).alias("_point"),
+        J.is_number(F.col("_v_distance")).alias("_number"),
+        J.is_array(F.col("_v_labels_to_exclude")).alias("_ex_list"),
+        J.is_array(F.col("_v_labels_to_include")).alias("_inc_list"))
+    radius_bad = F.col("_t_location") & F.col("_t_distance") & (~F.col("_point") | ~F.col("_number"))
+    labels_bad = ((F.col("_t_labels_to_exclude") & ~F.col("_ex_list"))
+                  | (F.col("_t_labels_to_include") & ~F.col("_inc_list")))
     status = (F.when(F.col("status") == "empty_message", F.lit("empty_message"))
-               .when(~understood, F.lit("not_understood"))
+               .when(~F.col("_understood"), F.lit("not_understood"))
                .when(radius_bad | labels_bad, F.lit("invalid_criteria"))
                .otherwise(F.lit("decoded")))
-    staged = joined.select("request_id", status.alias("status"),
-                           F.when(understood, members).alias("_m"))
+    staged = flags.select("request_id", status.alias("status"),
+                          *[F.col(f"_v_{k}") for k in CRITERIA_KEYS])
     dec = F.col("status") == "decoded"
-    v = {k: F.col("_m")[k] for k in CRITERIA_KEYS}
+    v = {k: F.col(f"_v_{k}") for k in CRITERIA_KEYS}
     return staged.select(
         "request_id", "status",
         F.when(dec, J.numbers_array(v["location"])).alias("location"),
@@ -117,20 +133,24 @@ def decode_criteria(validated: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def stacked_conditions(criteria: DataFrame) -> DataFrame:
+    """One row per decoded request and condition field: ``request_id,
+    field, condition, json_type`` (the member's JSON type, NULL if absent)."""
+    return criteria.where(F.col("status") == "decoded").select(
+        "request_id",
+        F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("condition"),
+                                     F.col(f"_{f}_type").alias("json_type"))
+                            for f in CONDITION_FIELDS])).alias("_c")).select("request_id", "_c.*")
+
+
 def normalize_conditions(criteria: DataFrame) -> DataFrame:
     """One row per decoded request and non-NULL price, age or size condition:
     whether it applies, and its operator and bound when it does."""
-    stacked = criteria.where(F.col("status") == "decoded").select(
-        "request_id",
-        F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("condition"))
-                            for f in CONDITION_FIELDS])).alias("_c"))
-    parts = condition_parts(F.col("_c.condition"))
-    return (stacked.where(F.col("_c.condition").isNotNull())
-            .select("request_id", F.col("_c.field").alias("field"),
-                    F.col("_c.condition").alias("condition"), parts.alias("_p"))
-            .select("request_id", "field", "condition",
-                    (F.col("_p.reason") == "applied").alias("applied"),
-                    F.col("_p.op").alias("op"), F.col("_p.bound").alias("bound")))
+    rows = stacked_conditions(criteria).where(F.col("condition").isNotNull())
+    parsed = with_condition_parts(rows, "condition", "c")
+    return parsed.select("request_id", "field", "condition",
+                         (F.col("c_reason") == "applied").alias("applied"),
+                         F.col("c_op").alias("op"), F.col("c_bound").alias("bound"))
 
 
 def with_condition_columns(criteria: DataFrame) -> DataFrame:
@@ -138,8 +158,7 @@ def with_condition_columns(criteria: DataFrame) -> DataFrame:
     each request's conditions are parsed once rather than per listing."""
     out = criteria
     for f in CONDITION_FIELDS:
-        parts = condition_parts(F.col(f))
-        out = (out.withColumn(f"{f}_op", parts["op"]).withColumn(f"{f}_bound", parts["bound"]))
+        out = with_condition_parts(out, f, f).drop(f"{f}_reason")
     return out
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from abode.functions.conditions import condition_predicate, literal_condition_predicate
 from abode.functions.geo import haversine_km, latitude_window
 from abode.operators import spatial
+from abode.session import materialize
 
 RESULT_LIMIT = 10
 MATCH_COLUMNS = ["listing_id", "latitude", "longitude", "price", "age", "size", "label"]
@@ -134,18 +135,35 @@ def canonical_criteria(criteria: DataFrame) -> DataFrame:
     return criteria.withColumn("criteria_id", F.sha2(F.to_json(key), 256))
 
 
-def prepared_criteria(criteria: DataFrame) -> DataFrame:
+def label_frequency(listings: DataFrame) -> DataFrame:
+    """``(key_label, freq)``: listings carrying each exact label."""
+    return (listings.select("listing_id", F.explode(F.array_distinct("label")).alias("key_label"))
+            .where(F.col("key_label").isNotNull())
+            .groupBy("key_label").agg(F.count(F.lit(1)).alias("freq")))
+
+
+def with_label_key(listings: DataFrame) -> DataFrame:
+    """One row per listing and distinct label it carries, as ``key_label``."""
+    return listings.withColumn("key_label", F.explode(F.array_distinct(
+        F.filter(F.col("label"), lambda x: x.isNotNull()))))
+
+
+def prepared_criteria(criteria: DataFrame, listings: DataFrame | None = None) -> DataFrame:
     """Distinct criteria with parsed conditions, ready to match listings.
 
     Input columns: criteria_id, location, distance, price, age, size,
-    labels_to_exclude, labels_to_include.
+    labels_to_exclude, labels_to_include.  With ``listings`` given, each set
+    with included labels also gets ``key_label``, its label carried by the
+    fewest listings, and ``key_freq``, that number: a match must carry it,
+    so it serves as an extra join key, and a set whose key label no listing
+    carries cannot match at all.
     """
     from abode.operators.requests import with_condition_columns
     distinct = criteria.dropDuplicates(["criteria_id"])
     out = with_condition_columns(distinct)
     radius_on = (F.size(F.coalesce(F.col("location"), F.array().cast("array<double>"))) == 2) \
         & F.col("distance").isNotNull() & (F.col("distance") != 0)
-    return out.select(
+    prepared = out.select(
         "criteria_id",
         F.when(radius_on, F.col("location")[0]).alias("c_lat"),
         F.when(radius_on, F.col("location")[1]).alias("c_lon"),
@@ -154,6 +172,15 @@ def prepared_criteria(criteria: DataFrame) -> DataFrame:
         F.filter(_labels(F.col("labels_to_exclude")), lambda x: x.isNotNull()).alias("ex"),
         F.filter(_labels(F.col("labels_to_include")), lambda x: x.isNotNull()).alias("inc"),
     )
+    if listings is None:
+        return prepared
+    wanted = prepared.select("criteria_id", F.explode("inc").alias("key_label"))
+    keys = (wanted.join(label_frequency(listings), "key_label", "left")
+            .withColumn("freq", F.coalesce(F.col("freq"), F.lit(0)))
+            .groupBy("criteria_id")
+            .agg(F.min_by("key_label", F.struct("freq", "key_label")).alias("key_label"),
+                 F.min("freq").alias("key_freq")))
+    return prepared.join(keys, "criteria_id", "left")
 
 
 def pair_predicate() -> Column:
@@ -166,51 +193,95 @@ def pair_predicate() -> Column:
             & (F.size(F.array_except(F.col("inc"), label)) == 0))
 
 
-def radius_pairs(listings: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Listing rows paired with radius criteria whose circle holds them."""
-    centers = prepared.where(F.col("radius_km") > 0)
-    levels = [r[0] for r in centers.select(spatial.radius_level(F.col("radius_km"), BASE_CELL_KM))
-              .distinct().collect()]
-    if not levels:
-        return None
-    pairs = spatial.candidates_within_radii(listings, centers, BASE_CELL_KM, levels)
-    dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("c_lat"), F.col("c_lon"))
-    return pairs.where((dist <= F.col("radius_km")) & pair_predicate())
+def radius_pairs(listings: DataFrame, prepared: DataFrame) -> DataFrame | None:
+    """Listing rows paired with radius criteria they fully match.
+
+    Criteria with a key label join on it as well as on the grid cell."""
+    parts = []
+    plain = prepared.where(F.col("key_label").isNull())
+    near = radius_pairs_any(listings, plain)
+    if near is not None:
+        parts.append(near.where(pair_predicate()).drop("key_label"))
+    keyed = prepared.where(F.col("key_label").isNotNull() & (F.col("key_freq") > 0))
+    near = radius_pairs_any(with_label_key(listings), keyed, ("key_label",))
+    if near is not None:
+        parts.append(near.where(pair_predicate()).drop("key_label"))
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def open_pairs(listings: DataFrame, prepared: DataFrame) -> list[DataFrame]:
-    """Listing rows paired with every radius-free criteria set.
+    """Listing rows paired with every radius-free criteria set they match.
 
-    These criteria have no join key, so each listing task tests them all
-    and emits only matches.  They are broadcast in chunks of at most
-    ``MAX_BROADCAST_CRITERIA`` rows, so the broadcast never grows with the
-    request volume.
+    Sets with a key label join on it.  The rest have no join key, so each
+    listing task tests them all and emits only matches; they are broadcast
+    in chunks of at most ``MAX_BROADCAST_CRITERIA`` rows, so the broadcast
+    never grows with the request volume.
     """
     open_criteria = prepared.where(F.col("radius_km").isNull())
-    n = open_criteria.count()
+    parts = []
+    keyed = open_criteria.where(F.col("key_label").isNotNull() & (F.col("key_freq") > 0))
+    parts.append(with_label_key(listings).join(keyed, "key_label").where(pair_predicate())
+                 .drop("key_label"))
+    plain = open_criteria.where(F.col("key_label").isNull())
+    n = plain.count()
     if n == 0:
-        return []
+        return parts
     chunks = max(1, -(-n // MAX_BROADCAST_CRITERIA))
-    bucketed = open_criteria.withColumn("_chunk", F.pmod(F.xxhash64("criteria_id"), F.lit(chunks)))
-    parts = []
+    bucketed = plain.withColumn("_chunk", F.pmod(F.xxhash64("criteria_id"), F.lit(chunks)))
     for i in range(chunks):
-        side = bucketed.where(F.col("_chunk") == i).drop("_chunk")
+        side = bucketed.where(F.col("_chunk") == i).drop("_chunk", "key_label")
         parts.append(listings.join(F.broadcast(side), pair_predicate()))
     return parts
 
 
 def search_pairs(listings: DataFrame, prepared: DataFrame) -> DataFrame:
     """All ``(criteria_id, listing_id)`` matches, before any cap."""
-    cols = ["criteria_id", *MATCH_COLUMNS, "price_op", "price_bound", "age_op", "age_bound",
-            "size_op", "size_bound", "ex", "inc"]
+    cols = ["criteria_id", "listing_id"]
     parts = []
     near = radius_pairs(listings, prepared)
     if near is not None:
         parts.append(near.select(*cols))
     parts.extend(p.select(*cols) for p in open_pairs(listings, prepared))
-    if not parts:
-        return listings.sparkSession.createDataFrame([], "criteria_id string, listing_id bigint")
-    return reduce(DataFrame.unionByName, parts).select("criteria_id", "listing_id")
+    return reduce(DataFrame.unionByName, parts)
+
+
+# Fractions of the listing_id order searched in successive passes.
+PASS_FRACTIONS = (1 / 64, 1 / 16, 1 / 4)
+
+
+def first_matches_many(listings: DataFrame, prepared: DataFrame,
+                       limit: int = RESULT_LIMIT) -> DataFrame:
+    """The first ``limit`` matches by listing_id of every prepared criteria
+    set, ``(criteria_id, rank, listing_id)``.
+
+    Listings are searched in passes over ascending listing_id ranges (cut
+    at approximate quantiles).  A criteria set leaves the search once it has
+    ``limit`` matches: every later range holds only larger ids, so its first
+    matches are final.  Sets that match little keep going until the last
+    pass covers the rest of the table, so the answer equals a full scan,
+    while broad searches only touch the first slice of the listings.
+    """
+    cuts = listings.approxQuantile("listing_id", list(PASS_FRACTIONS), 0.001)
+    bounds = sorted(set(cuts)) + [None]
+    remaining, found, low = prepared, [], None
+    for high in bounds:
+        part = listings
+        if low is not None:
+            part = part.where(F.col("listing_id") > F.lit(low))
+        if high is not None:
+            part = part.where(F.col("listing_id") <= F.lit(high))
+        top = materialize(first_per_group(search_pairs(part, remaining), "criteria_id", "listing_id", limit)
+                          .select("criteria_id", "listing_id"))
+        found.append(top)
+        low = high
+        if high is None:
+            break
+        full = (reduce(DataFrame.unionByName, found).groupBy("criteria_id")
+                .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= limit))
+        remaining = materialize(remaining.join(full, "criteria_id", "left_anti"))
+        if remaining.isEmpty():
+            break
+    return first_per_group(reduce(DataFrame.unionByName, found), "criteria_id", "listing_id", limit)
 
 
 def search_many(listings: DataFrame, criteria: DataFrame, limit: int = RESULT_LIMIT) -> DataFrame:
@@ -218,11 +289,112 @@ def search_many(listings: DataFrame, criteria: DataFrame, limit: int = RESULT_LI
 
     ``listings`` must hold one row per listing_id; ``criteria`` one row per
     request with columns request_id, location, distance, price, age, size,
-    labels_to_exclude, labels_to_include.
+    labels_to_exclude, labels_to_include.  Requests with equal criteria are
+    searched once.
     """
     keyed = canonical_criteria(criteria)
-    prepared = prepared_criteria(keyed)
-    matches = search_pairs(listings.select(*MATCH_COLUMNS), prepared)
-    top = first_per_group(matches, "criteria_id", "listing_id", limit)
+    listings = listings.select(*MATCH_COLUMNS)
+    prepared = materialize(prepared_criteria(keyed, listings))
+    top = first_matches_many(listings, prepared, limit)
     return (keyed.select("request_id", "criteria_id").join(top, "criteria_id")
                  .select("request_id", "rank", "listing_id"))
+
+
+# ---------------------------------------------------------------------------
+# Search funnel: how many listings survive each step
+# ---------------------------------------------------------------------------
+
+_STEPS = ["price", "age", "size", "exclude", "include"]
+
+
+def _step_predicates() -> dict[str, Column]:
+    label = _labels(F.col("label"))
+    return {
+        "price": condition_predicate(F.col("price"), F.col("price_op"), F.col("price_bound")),
+        "age": condition_predicate(F.col("age"), F.col("age_op"), F.col("age_bound")),
+        "size": condition_predicate(F.col("size"), F.col("size_op"), F.col("size_bound")),
+        "exclude": F.size(F.array_intersect(label, F.col("ex"))) == 0,
+        "include": F.size(F.array_except(F.col("inc"), label)) == 0,
+    }
+
+
+def _step_applies() -> dict[str, Column]:
+    return {"price": F.col("price_op").isNotNull(), "age": F.col("age_op").isNotNull(),
+            "size": F.col("size_op").isNotNull(), "exclude": F.size("ex") > 0,
+            "include": F.size("inc") > 0}
+
+
+def search_funnel(listings: DataFrame, criteria: DataFrame) -> DataFrame:
+    """Per request, distinct listings passing radius, then price, age, size,
+    excluded labels and included labels, cumulatively, before any cap.
+
+    Radius criteria count the pairs of the grid join.  Radius-free criteria
+    are joined on their first applied step only, so just the listings that
+    pass it are paired; the steps before it keep every listing.  Criteria
+    with no applied step at all keep every listing throughout.
+    """
+    spark = listings.sparkSession
+    listings = listings.select(*MATCH_COLUMNS)
+    keyed = canonical_criteria(criteria)
+    prepared = materialize(prepared_criteria(keyed))
+    preds, applies = _step_predicates(), _step_applies()
+    n_total = listings.select(F.count(F.lit(1))).scalar()
+
+    def cumulative_counts(pairs: DataFrame) -> DataFrame:
+        aggs, running = [], F.lit(True)
+        for step in _STEPS:
+            running = running & preds[step]
+            aggs.append(F.count(F.when(running, F.lit(1))).alias(f"c_{step}"))
+        return pairs.groupBy("criteria_id").agg(F.count(F.lit(1)).alias("c_radius"), *aggs)
+
+    near = radius_pairs_any(listings, prepared)
+    near_counts = cumulative_counts(near) if near is not None else None
+
+    open_criteria = prepared.where(F.col("radius_km").isNull())
+    first = F.lit(len(_STEPS))
+    for i in reversed(range(len(_STEPS))):
+        first = F.when(applies[_STEPS[i]], F.lit(i)).otherwise(first)
+    open_criteria = open_criteria.withColumn("_first", first)
+    gate = F.lit(True)
+    for i in reversed(range(len(_STEPS))):
+        gate = F.when(F.col("_first") == i, preds[_STEPS[i]]).otherwise(gate)
+    n_open = open_criteria.where(F.col("_first") < len(_STEPS)).count()
+    open_counts = None
+    if n_open:
+        chunks = max(1, -(-n_open // MAX_BROADCAST_CRITERIA))
+        parts = []
+        filtered = open_criteria.where(F.col("_first") < len(_STEPS)).withColumn(
+            "_chunk", F.pmod(F.xxhash64("criteria_id"), F.lit(chunks)))
+        for i in range(chunks):
+            side = filtered.where(F.col("_chunk") == i).drop("_chunk")
+            parts.append(listings.join(F.broadcast(side), gate))
+        open_counts = cumulative_counts(reduce(DataFrame.unionByName, parts))
+
+    counted = [c for c in (near_counts, open_counts) if c is not None]
+    counts = reduce(DataFrame.unionByName, counted) if counted else spark.createDataFrame(
+        [], "criteria_id string, c_radius bigint, " + ", ".join(f"c_{s} bigint" for s in _STEPS))
+    joined = prepared.select("criteria_id", "radius_km", "price_op", "age_op", "size_op", "ex", "inc") \
+        .withColumn("_first", first).join(counts, "criteria_id", "left")
+    is_open = F.col("radius_km").isNull()
+    out_cols = [F.when(is_open, F.lit(n_total)).otherwise(F.coalesce(F.col("c_radius"), F.lit(0)))
+                .cast("bigint").alias("n_radius")]
+    for i, step in enumerate(_STEPS):
+        val = F.when(is_open & (F.col("_first") > i), F.lit(n_total)).otherwise(
+            F.coalesce(F.col(f"c_{step}"), F.lit(0)))
+        out_cols.append(val.cast("bigint").alias(f"n_{step}"))
+    per_criteria = joined.select("criteria_id", *out_cols)
+    return keyed.select("request_id", "criteria_id").join(per_criteria, "criteria_id").drop("criteria_id")
+
+
+def radius_pairs_any(listings: DataFrame, prepared: DataFrame,
+                     extra_keys: tuple[str, ...] = ()) -> DataFrame | None:
+    """Listing rows paired with radius criteria whose circle holds them,
+    whatever the other criteria say."""
+    centers = prepared.where(F.col("radius_km") > 0)
+    levels = [r[0] for r in centers.select(spatial.radius_level(F.col("radius_km"), BASE_CELL_KM))
+              .distinct().collect()]
+    if not levels:
+        return None
+    pairs = spatial.candidates_within_radii(listings, centers, BASE_CELL_KM, levels, extra_keys)
+    dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("c_lat"), F.col("c_lon"))
+    return pairs.where(dist <= F.col("radius_km"))

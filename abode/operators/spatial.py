@@ -8,8 +8,6 @@ cube key and evaluate the exact distance only on nearby candidates.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,33 +41,35 @@ def pairs_within(points: DataFrame, targets: DataFrame, radius_km: float,
              .where(F.col("distance_km") <= F.lit(radius)))
 
 
+# Cubes searched on each side of a center for per-center radii: the side is
+# at least radius / RADIUS_REACH.
+RADIUS_REACH = 2
+
+
 def radius_level(radius_km: F.Column, base_cell_km: float) -> F.Column:
-    """Smallest level ``L >= 0`` whose cube side ``base * 2**L`` covers the radius."""
-    ratio = F.greatest(radius_km / F.lit(base_cell_km), F.lit(1.0))
+    """Smallest level ``L >= 0`` whose cube side ``base * 2**L`` is at least
+    ``radius / RADIUS_REACH``."""
+    ratio = F.greatest(radius_km / F.lit(base_cell_km * RADIUS_REACH), F.lit(1.0))
     return F.ceil(F.log2(ratio) - F.lit(1e-12)).cast("int")
 
 
 def candidates_within_radii(points: DataFrame, centers: DataFrame, base_cell_km: float,
-                            levels: list[int]) -> DataFrame:
+                            levels: list[int], extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Candidate ``(point row, center row)`` pairs for centers that each carry
     their own ``radius_km`` (positive), joined on a cube key.
 
-    Each center uses the level whose cube side first covers its radius and
-    touches at most 27 cubes of that level.  ``points`` is binned once per
+    Each center uses the level whose cube side first reaches
+    ``radius / RADIUS_REACH`` and the cubes of that level its ball touches.  ``points`` is binned once per
     level in ``levels`` (the distinct levels present among the centers), so
     its rows are repeated only as often as there are distinct radius scales.
-    The exact distance test is left to the caller.
+    ``extra_keys`` are further equality keys both sides carry.  The exact
+    distance test is left to the caller.
     """
     c = centers.withColumn("_level", radius_level(F.col("radius_km"), base_cell_km))
     c = c.withColumn("_side", F.lit(base_cell_km) * F.pow(F.lit(2.0), F.col("_level")))
-    c = reachable_cells(c, "c_lat", "c_lon", F.col("radius_km"), F.col("_side"))
+    c = reachable_cells(c, "c_lat", "c_lon", F.col("radius_km"), F.col("_side"), RADIUS_REACH)
     p = points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     p = p.withColumn("_level", F.explode(F.array(*[F.lit(int(v)) for v in levels])))
     p = p.withColumn("_side", F.lit(base_cell_km) * F.pow(F.lit(2.0), F.col("_level")))
     p = cell_of(p, "latitude", "longitude", F.col("_side")).drop("_side")
-    return p.join(c.drop("_side"), ["_level", *_CELL_KEYS]).drop("_level", *_CELL_KEYS)
-
-
-def level_count_bound(max_radius_km: float, base_cell_km: float) -> int:
-    """How many grid levels radii up to ``max_radius_km`` can need."""
-    return max(1, math.ceil(math.log2(max(max_radius_km / base_cell_km, 1.0))) + 1)
+    return p.join(c.drop("_side"), ["_level", *_CELL_KEYS, *extra_keys]).drop("_level", *_CELL_KEYS)

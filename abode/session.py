@@ -59,3 +59,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a path can be used with ``os`` functions."""
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def materialize(df):
+    """Write a DataFrame to the shared checkpoint folder and read it back.
+
+    Used for small-to-medium intermediate tables that several later actions
+    reuse (decoded criteria, prepared searches): the expensive parsing runs
+    once, the lineage is cut, and a lost executor re-reads the files instead
+    of recomputing.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
