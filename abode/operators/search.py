@@ -284,20 +284,21 @@ def first_matches_many(listings: DataFrame, prepared: DataFrame,
     return first_per_group(reduce(DataFrame.unionByName, found), "criteria_id", "listing_id", limit)
 
 
-def search_many(listings: DataFrame, criteria: DataFrame, limit: int = RESULT_LIMIT) -> DataFrame:
-    """The first ``limit`` matches of every request, ``(request_id, rank, listing_id)``.
+def search_many(listings: DataFrame, criteria: DataFrame, limit: int = RESULT_LIMIT,
+                key: str = "request_id") -> DataFrame:
+    """The first ``limit`` matches of every request, ``(key, rank, listing_id)``.
 
     ``listings`` must hold one row per listing_id; ``criteria`` one row per
-    request with columns request_id, location, distance, price, age, size,
-    labels_to_exclude, labels_to_include.  Requests with equal criteria are
-    searched once.
+    request with its ``key`` column and location, distance, price, age,
+    size, labels_to_exclude, labels_to_include.  Requests with equal
+    criteria are searched once.
     """
     keyed = canonical_criteria(criteria)
     listings = listings.select(*MATCH_COLUMNS)
     prepared = materialize(prepared_criteria(keyed, listings))
     top = first_matches_many(listings, prepared, limit)
-    return (keyed.select("request_id", "criteria_id").join(top, "criteria_id")
-                 .select("request_id", "rank", "listing_id"))
+    return (keyed.select(key, "criteria_id").join(top, "criteria_id")
+                 .select(key, "rank", "listing_id"))
 
 
 # ---------------------------------------------------------------------------
