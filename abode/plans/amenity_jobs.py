@@ -143,7 +143,12 @@ def rating_tables(spark: SparkSession, listings: DataFrame, exports: DataFrame,
     ok = exports.where((F.col("http_status") == 200) & F.col("elements").isNotNull())
     if ok.isEmpty():
         raise RuntimeError("no map export succeeded; refusing to score every listing 0")
-    classified = materialize(A.classify_pois(A.select_pois(A.current_pois(exports))))
+    return rating_from_pois(spark, listings, A.current_pois(exports), out)
+
+
+def rating_from_pois(spark: SparkSession, listings: DataFrame, pois: DataFrame, out: str) -> DataFrame:
+    """Score, amenity counts and report per listing from current POIs."""
+    classified = materialize(A.classify_pois(A.select_pois(pois)))
     counts = A.amenity_counts(listings, classified)
     counts.write.mode("overwrite").parquet(f"{out}/amenity_counts")
     counts = spark.read.parquet(f"{out}/amenity_counts")

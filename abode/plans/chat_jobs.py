@@ -17,9 +17,9 @@ def listing_cards(spark: SparkSession, root: str) -> DataFrame:
     return RP.listing_cards(T.listings(spark, root))
 
 
-def replies_for(spark: SparkSession, root: str, listings: DataFrame) -> DataFrame:
-    """Replies for every distinct logged request against a listing table."""
-    criteria = request_jobs.criteria_table(spark, root)
+def answer_requests(requests: DataFrame, outputs: DataFrame, listings: DataFrame) -> DataFrame:
+    """Replies for distinct request rows against a one-row-per-listing table."""
+    criteria = request_jobs.criteria_from(requests, outputs)
     decoded = criteria.where(F.col("status") == "decoded")
     matches = materialize(S.search_many(listings, decoded))
     return RP.assemble_replies(criteria, matches, RP.listing_cards(listings))
@@ -27,7 +27,8 @@ def replies_for(spark: SparkSession, root: str, listings: DataFrame) -> DataFram
 
 def reply_assembly(spark: SparkSession, root: str) -> DataFrame:
     """One reply per request from its status and ranked matches."""
-    return replies_for(spark, root, T.distinct_listings(spark, root))
+    return answer_requests(T.chat_requests(spark, root), T.model_outputs(spark, root),
+                           T.distinct_listings(spark, root))
 
 
 def chat_reply_batch(spark: SparkSession, root: str) -> DataFrame:

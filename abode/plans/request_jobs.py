@@ -23,10 +23,18 @@ def model_answers(spark: SparkSession, root: str) -> DataFrame:
     return R.select_model_answers(T.model_outputs(spark, root))
 
 
+def criteria_from(requests: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Decode status and criteria for distinct request rows, materialized
+    once because every later step reads them.  Only the model calls made
+    for these requests are read."""
+    validated = R.validate_requests(R.parse_requests(requests))
+    calls = outputs.join(requests.select("request_id"), "request_id", "left_semi")
+    return materialize(R.decode_criteria(validated, R.select_model_answers(calls)))
+
+
 def criteria_table(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct request with its decode status and typed criteria,
-    materialized once because every later step reads it."""
-    return materialize(R.decode_criteria(validated_requests(spark, root), model_answers(spark, root)))
+    """Every distinct request with its decode status and typed criteria."""
+    return criteria_from(T.chat_requests(spark, root), T.model_outputs(spark, root))
 
 
 def decoded_criteria(spark: SparkSession, root: str) -> DataFrame:
