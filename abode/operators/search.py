@@ -294,7 +294,8 @@ def search_many(listings: DataFrame, criteria: DataFrame, limit: int = RESULT_LI
     criteria are searched once.
     """
     keyed = canonical_criteria(criteria)
-    listings = listings.select(*MATCH_COLUMNS)
+    # Every pass reads the listings again: keep the narrow projection once.
+    listings = materialize(listings.select(*MATCH_COLUMNS))
     prepared = materialize(prepared_criteria(keyed, listings))
     top = first_matches_many(listings, prepared, limit)
     return (keyed.select(key, "criteria_id").join(top, "criteria_id")
