@@ -68,9 +68,14 @@ def _compare(value: Column, op: Column | str, bound: Column | float) -> Column:
     if isinstance(op, str):
         return {"<=": value <= bound, ">=": value >= bound, "<": value < bound,
                 ">": value > bound, "=": value == bound, "!=": value != bound}[op]
-    return (F.when(op == "<=", value <= bound).when(op == ">=", value >= bound)
-             .when(op == "<", value < bound).when(op == ">", value > bound)
-             .when(op == "!=", value != bound).when(op == "=", value == bound))
+    # Tested by length and first character, so a pair costs one or two byte
+    # checks rather than several string comparisons.
+    first = F.substring(op, 1, 1)
+    return (F.when(F.length(op) == 1,
+                   F.when(first == "<", value < bound).when(first == ">", value > bound)
+                    .otherwise(value == bound))
+             .when(first == "<", value <= bound).when(first == ">", value >= bound)
+             .otherwise(value != bound))
 
 
 def condition_predicate(value: Column, op: Column, bound: Column) -> Column:

@@ -184,32 +184,51 @@ def prepared_criteria(criteria: DataFrame, listings: DataFrame | None = None) ->
 
 
 def pair_predicate() -> Column:
-    """Non-spatial part of a criteria/listing match, over a joined row."""
+    """Non-spatial part of a criteria/listing match, over a joined row.
+
+    Scalar comparisons come first and the label set tests only run when the
+    criteria name labels, so most pairs are settled without building arrays.
+    """
     label = _labels(F.col("label"))
     return (condition_predicate(F.col("price"), F.col("price_op"), F.col("price_bound"))
             & condition_predicate(F.col("age"), F.col("age_op"), F.col("age_bound"))
             & condition_predicate(F.col("size"), F.col("size_op"), F.col("size_bound"))
-            & (F.size(F.array_intersect(label, F.col("ex"))) == 0)
-            & (F.size(F.array_except(F.col("inc"), label)) == 0))
+            & ((F.size("ex") == 0) | (F.size(F.array_intersect(label, F.col("ex"))) == 0))
+            & ((F.size("inc") == 0) | (F.size(F.array_except(F.col("inc"), label)) == 0)))
 
 
-def radius_pairs(listings: DataFrame, prepared: DataFrame) -> DataFrame | None:
+def radius_pairs(listings: DataFrame, prepared: DataFrame, levels: list[int] | None = None,
+                 cells: DataFrame | None = None) -> DataFrame | None:
     """Listing rows paired with radius criteria they fully match.
 
-    Criteria with a key label join on it as well as on the grid cell."""
+    Criteria with a key label join on it as well as on the grid cell.
+    ``cells``, when given, are the cubes of the criteria in ``prepared``
+    (or of a superset of them, restricted here to ``prepared``)."""
     parts = []
+    if cells is not None:
+        cells = cells.join(prepared.select("criteria_id"), "criteria_id", "left_semi")
+    plain_cells = None if cells is None else cells.where(F.col("key_label").isNull())
+    keyed_cells = None if cells is None else cells.where(F.col("key_label").isNotNull()
+                                                          & (F.col("key_freq") > 0))
     plain = prepared.where(F.col("key_label").isNull())
-    near = radius_pairs_any(listings, plain)
+    near = radius_pairs_any(listings, plain, levels=levels, condition=pair_predicate(), cells=plain_cells)
     if near is not None:
-        parts.append(near.where(pair_predicate()).drop("key_label"))
+        parts.append(near.drop("key_label"))
     keyed = prepared.where(F.col("key_label").isNotNull() & (F.col("key_freq") > 0))
-    near = radius_pairs_any(with_label_key(listings), keyed, ("key_label",))
+    near = radius_pairs_any(with_label_key(listings), keyed, ("key_label",), levels=levels,
+                            condition=pair_predicate(), cells=keyed_cells)
     if near is not None:
-        parts.append(near.where(pair_predicate()).drop("key_label"))
+        parts.append(near.drop("key_label"))
     return reduce(DataFrame.unionByName, parts) if parts else None
 
 
-def open_pairs(listings: DataFrame, prepared: DataFrame) -> list[DataFrame]:
+def open_chunk_count(prepared: DataFrame) -> int:
+    """Chunks needed to broadcast the radius-free criteria without a label key."""
+    n = prepared.where(F.col("radius_km").isNull() & F.col("key_label").isNull()).count()
+    return -(-n // MAX_BROADCAST_CRITERIA)
+
+
+def open_pairs(listings: DataFrame, prepared: DataFrame, chunks: int | None = None) -> list[DataFrame]:
     """Listing rows paired with every radius-free criteria set they match.
 
     Sets with a key label join on it.  The rest have no join key, so each
@@ -223,10 +242,10 @@ def open_pairs(listings: DataFrame, prepared: DataFrame) -> list[DataFrame]:
     parts.append(with_label_key(listings).join(keyed, "key_label").where(pair_predicate())
                  .drop("key_label"))
     plain = open_criteria.where(F.col("key_label").isNull())
-    n = plain.count()
-    if n == 0:
+    if chunks is None:
+        chunks = open_chunk_count(prepared)
+    if chunks == 0:
         return parts
-    chunks = max(1, -(-n // MAX_BROADCAST_CRITERIA))
     bucketed = plain.withColumn("_chunk", F.pmod(F.xxhash64("criteria_id"), F.lit(chunks)))
     for i in range(chunks):
         side = bucketed.where(F.col("_chunk") == i).drop("_chunk", "key_label")
@@ -234,19 +253,24 @@ def open_pairs(listings: DataFrame, prepared: DataFrame) -> list[DataFrame]:
     return parts
 
 
-def search_pairs(listings: DataFrame, prepared: DataFrame) -> DataFrame:
+def search_pairs(listings: DataFrame, prepared: DataFrame, levels: list[int] | None = None,
+                 chunks: int | None = None, cells: DataFrame | None = None) -> DataFrame:
     """All ``(criteria_id, listing_id)`` matches, before any cap."""
     cols = ["criteria_id", "listing_id"]
     parts = []
-    near = radius_pairs(listings, prepared)
+    near = radius_pairs(listings, prepared, levels, cells)
     if near is not None:
         parts.append(near.select(*cols))
-    parts.extend(p.select(*cols) for p in open_pairs(listings, prepared))
+    parts.extend(p.select(*cols) for p in open_pairs(listings, prepared, chunks))
     return reduce(DataFrame.unionByName, parts)
 
 
-# Fractions of the listing_id order searched in successive passes.
-PASS_FRACTIONS = (1 / 64, 1 / 16, 1 / 4)
+# Fractions of the listing_id order searched in successive passes, and the
+# fewest listings a pass may cover (each pass has a fixed cost).  Broad
+# criteria finish in the first slices, so the full table is only searched
+# for the few that match little.
+PASS_FRACTIONS = (1 / 512, 1 / 64, 1 / 8)
+PASS_MIN_LISTINGS = 1_000
 
 
 def first_matches_many(listings: DataFrame, prepared: DataFrame,
@@ -254,15 +278,21 @@ def first_matches_many(listings: DataFrame, prepared: DataFrame,
     """The first ``limit`` matches by listing_id of every prepared criteria
     set, ``(criteria_id, rank, listing_id)``.
 
-    Listings are searched in passes over ascending listing_id ranges (cut
-    at approximate quantiles).  A criteria set leaves the search once it has
+    Large listing tables are searched in passes over ascending listing_id
+    ranges (cut at approximate quantiles).  A criteria set leaves the search once it has
     ``limit`` matches: every later range holds only larger ids, so its first
     matches are final.  Sets that match little keep going until the last
     pass covers the rest of the table, so the answer equals a full scan,
     while broad searches only touch the first slice of the listings.
     """
-    cuts = listings.approxQuantile("listing_id", list(PASS_FRACTIONS), 0.001)
+    n_listings = listings.count()
+    fractions = [f for f in PASS_FRACTIONS if f * n_listings >= PASS_MIN_LISTINGS]
+    cuts = listings.approxQuantile("listing_id", fractions, 0.001) if fractions else []
     bounds = sorted(set(cuts)) + [None]
+    # Grid levels and broadcast chunks are fixed for the whole search: a
+    # level or chunk left empty by finished criteria costs nothing.
+    levels = radius_levels(prepared)
+    chunks = open_chunk_count(prepared)
     remaining, found, low = prepared, [], None
     for high in bounds:
         part = listings
@@ -270,7 +300,8 @@ def first_matches_many(listings: DataFrame, prepared: DataFrame,
             part = part.where(F.col("listing_id") > F.lit(low))
         if high is not None:
             part = part.where(F.col("listing_id") <= F.lit(high))
-        top = materialize(first_per_group(search_pairs(part, remaining), "criteria_id", "listing_id", limit)
+        top = materialize(first_per_group(search_pairs(part, remaining, levels, chunks),
+                                          "criteria_id", "listing_id", limit)
                           .select("criteria_id", "listing_id"))
         found.append(top)
         low = high
@@ -388,15 +419,24 @@ def search_funnel(listings: DataFrame, criteria: DataFrame) -> DataFrame:
     return keyed.select("request_id", "criteria_id").join(per_criteria, "criteria_id").drop("criteria_id")
 
 
-def radius_pairs_any(listings: DataFrame, prepared: DataFrame,
-                     extra_keys: tuple[str, ...] = ()) -> DataFrame | None:
-    """Listing rows paired with radius criteria whose circle holds them,
-    whatever the other criteria say."""
+def radius_levels(prepared: DataFrame) -> list[int]:
+    """Distinct grid levels the radius criteria need (a handful at most)."""
+    return [r[0] for r in prepared.where(F.col("radius_km") > 0)
+            .select(spatial.radius_level(F.col("radius_km"), BASE_CELL_KM)).distinct().collect()]
+
+
+def radius_pairs_any(listings: DataFrame, prepared: DataFrame, extra_keys: tuple[str, ...] = (),
+                     levels: list[int] | None = None, condition: Column | None = None,
+                     cells: DataFrame | None = None) -> DataFrame | None:
+    """Listing rows paired with radius criteria whose circle holds them and
+    that meet ``condition`` (tested before the distance).  ``cells`` may
+    hold the criteria's grid cubes computed once for repeated searches."""
     centers = prepared.where(F.col("radius_km") > 0)
-    levels = [r[0] for r in centers.select(spatial.radius_level(F.col("radius_km"), BASE_CELL_KM))
-              .distinct().collect()]
+    if levels is None:
+        levels = radius_levels(prepared)
     if not levels:
         return None
-    pairs = spatial.candidates_within_radii(listings, centers, BASE_CELL_KM, levels, extra_keys)
+    pairs = spatial.candidates_within_radii(listings, centers, BASE_CELL_KM, levels, extra_keys, cells)
     dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("c_lat"), F.col("c_lon"))
-    return pairs.where(dist <= F.col("radius_km"))
+    test = dist <= F.col("radius_km")
+    return pairs.where(test if condition is None else condition & test)

@@ -53,23 +53,36 @@ def radius_level(radius_km: F.Column, base_cell_km: float) -> F.Column:
     return F.ceil(F.log2(ratio) - F.lit(1e-12)).cast("int")
 
 
+def center_cells(centers: DataFrame, base_cell_km: float) -> DataFrame:
+    """Centers carrying their own positive ``radius_km``, exploded to the
+    cubes they touch: each uses the level whose side first reaches
+    ``radius / RADIUS_REACH`` and gets ``_level, cx, cy, cz``."""
+    c = centers.withColumn("_level", radius_level(F.col("radius_km"), base_cell_km))
+    c = c.withColumn("_side", F.lit(base_cell_km) * F.pow(F.lit(2.0), F.col("_level")))
+    return reachable_cells(c, "c_lat", "c_lon", F.col("radius_km"), F.col("_side"), RADIUS_REACH).drop("_side")
+
+
+def point_cells(points: DataFrame, base_cell_km: float, levels: list[int]) -> DataFrame:
+    """Listing rows binned once per grid level in ``levels``."""
+    p = points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    p = p.withColumn("_level", F.explode(F.array(*[F.lit(int(v)) for v in levels])))
+    p = p.withColumn("_side", F.lit(base_cell_km) * F.pow(F.lit(2.0), F.col("_level")))
+    return cell_of(p, "latitude", "longitude", F.col("_side")).drop("_side")
+
+
 def candidates_within_radii(points: DataFrame, centers: DataFrame, base_cell_km: float,
-                            levels: list[int], extra_keys: tuple[str, ...] = ()) -> DataFrame:
+                            levels: list[int], extra_keys: tuple[str, ...] = (),
+                            cells: DataFrame | None = None) -> DataFrame:
     """Candidate ``(point row, center row)`` pairs for centers that each carry
     their own ``radius_km`` (positive), joined on a cube key.
 
-    Each center uses the level whose cube side first reaches
-    ``radius / RADIUS_REACH`` and the cubes of that level its ball touches.  ``points`` is binned once per
-    level in ``levels`` (the distinct levels present among the centers), so
-    its rows are repeated only as often as there are distinct radius scales.
+    ``points`` is binned once per level in ``levels`` (the distinct levels
+    present among the centers), so its rows are repeated only as often as
+    there are distinct radius scales.  ``cells`` may hold the centers'
+    cubes from :func:`center_cells`, computed once for repeated joins.
     ``extra_keys`` are further equality keys both sides carry.  The exact
     distance test is left to the caller.
     """
-    c = centers.withColumn("_level", radius_level(F.col("radius_km"), base_cell_km))
-    c = c.withColumn("_side", F.lit(base_cell_km) * F.pow(F.lit(2.0), F.col("_level")))
-    c = reachable_cells(c, "c_lat", "c_lon", F.col("radius_km"), F.col("_side"), RADIUS_REACH)
-    p = points.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    p = p.withColumn("_level", F.explode(F.array(*[F.lit(int(v)) for v in levels])))
-    p = p.withColumn("_side", F.lit(base_cell_km) * F.pow(F.lit(2.0), F.col("_level")))
-    p = cell_of(p, "latitude", "longitude", F.col("_side")).drop("_side")
-    return p.join(c.drop("_side"), ["_level", *_CELL_KEYS, *extra_keys]).drop("_level", *_CELL_KEYS)
+    c = center_cells(centers, base_cell_km) if cells is None else cells
+    p = point_cells(points, base_cell_km, levels)
+    return p.join(c, ["_level", *_CELL_KEYS, *extra_keys]).drop("_level", *_CELL_KEYS)

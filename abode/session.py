@@ -24,6 +24,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     """A local-mode session with the recommended settings and no web UI."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores)))
     for key, value in RECOMMENDED_CONF.items():
@@ -62,12 +63,16 @@ def local_path(path: str) -> str:
 
 
 def materialize(df):
-    """Write a DataFrame to the shared checkpoint folder and read it back.
-
-    Used for small-to-medium intermediate tables that several later actions
-    reuse (decoded criteria, prepared searches): the expensive parsing runs
-    once, the lineage is cut, and a lost executor re-reads the files instead
-    of recomputing.
+    """Write a DataFrame as a Parquet table in the shared checkpoint folder
+    and read it back.
+
+    Used for intermediate tables that several later actions reuse (decoded
+    criteria, prepared searches, per-pass results): the expensive work runs
+    once, the lineage is cut, a lost executor re-reads files instead of
+    recomputing, and the planner sees the table's real size, so a small
+    result can be broadcast.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
