@@ -91,23 +91,27 @@ def decode_criteria(validated: DataFrame, answers: DataFrame) -> DataFrame:
         answers.select("request_id", "succeeded", "model_text"), "request_id", "left")
     texts = joined.select("request_id", "status", "succeeded",
                           extract_json_block(F.col("model_text")).alias("_text"))
-    parsed = texts.select(
+    checked = texts.select("request_id", "status", "succeeded",
+                           J.single_object_text(F.col("_text")).alias("_object"))
+    parsed = checked.select(
         "request_id", "status",
         (F.coalesce(F.col("succeeded"), F.lit(False))
-         & J.is_single_object(F.col("_text"))
-         & F.coalesce(J.object_key_count(F.col("_text")) > 0, F.lit(False))).alias("_understood"),
-        J.decode_members(F.col("_text"), CRITERIA_KEYS).alias("_m"))
-    typed = parsed.select(
+         & F.coalesce(F.col("_object") != "{}", F.lit(False))).alias("_understood"),
+        J.decode_members(F.col("_object"), CRITERIA_KEYS).alias("_m"))
+    members = parsed.select(
         "request_id", "status", "_understood",
         *[F.col("_m")[k].alias(f"_v_{k}") for k in CRITERIA_KEYS])
+    typed = members.select("*", *[J.json_type(F.col(f"_v_{k}")).alias(f"_ty_{k}") for k in CRITERIA_KEYS])
+    v = {k: F.col(f"_v_{k}") for k in CRITERIA_KEYS}
+    ty = {k: F.col(f"_ty_{k}") for k in CRITERIA_KEYS}
     flags = typed.select(
         "*",
-        *[J.truthy(F.col(f"_v_{k}")).alias(f"_t_{k}") for k in
+        *[J.truthy(v[k], ty[k]).alias(f"_t_{k}") for k in
           ("location", "distance", "labels_to_exclude", "labels_to_include")],
-        J.is_point(F.col("_v_location")).alias("_point"),
-        J.is_number(F.col("_v_distance")).alias("_number"),
-        J.is_array(F.col("_v_labels_to_exclude")).alias("_ex_list"),
-        J.is_array(F.col("_v_labels_to_include")).alias("_inc_list"))
+        J.is_point(v["location"], ty["location"]).alias("_point"),
+        J.is_number(v["distance"], ty["distance"]).alias("_number"),
+        J.is_array(v["labels_to_exclude"], ty["labels_to_exclude"]).alias("_ex_list"),
+        J.is_array(v["labels_to_include"], ty["labels_to_include"]).alias("_inc_list"))
     radius_bad = F.col("_t_location") & F.col("_t_distance") & (~F.col("_point") | ~F.col("_number"))
     labels_bad = ((F.col("_t_labels_to_exclude") & ~F.col("_ex_list"))
                   | (F.col("_t_labels_to_include") & ~F.col("_inc_list")))
@@ -116,20 +120,19 @@ def decode_criteria(validated: DataFrame, answers: DataFrame) -> DataFrame:
                .when(radius_bad | labels_bad, F.lit("invalid_criteria"))
                .otherwise(F.lit("decoded")))
     staged = flags.select("request_id", status.alias("status"),
-                          *[F.col(f"_v_{k}") for k in CRITERIA_KEYS])
+                          *[F.col(f"_v_{k}") for k in CRITERIA_KEYS], *[F.col(f"_ty_{k}") for k in CRITERIA_KEYS])
     dec = F.col("status") == "decoded"
-    v = {k: F.col(f"_v_{k}") for k in CRITERIA_KEYS}
     return staged.select(
         "request_id", "status",
-        F.when(dec, J.numbers_array(v["location"])).alias("location"),
-        F.when(dec, J.number_value(v["distance"])).alias("distance"),
-        F.when(dec, J.string_value(v["price"])).alias("price"),
-        F.when(dec, J.string_value(v["age"])).alias("age"),
-        F.when(dec, J.string_value(v["size"])).alias("size"),
-        F.when(dec, J.strings_array(v["labels_to_exclude"])).alias("labels_to_exclude"),
-        F.when(dec, J.strings_array(v["labels_to_include"])).alias("labels_to_include"),
+        F.when(dec, J.numbers_array(v["location"], ty["location"])).alias("location"),
+        F.when(dec, J.number_value(v["distance"], ty["distance"])).alias("distance"),
+        F.when(dec, J.string_value(v["price"], ty["price"])).alias("price"),
+        F.when(dec, J.string_value(v["age"], ty["age"])).alias("age"),
+        F.when(dec, J.string_value(v["size"], ty["size"])).alias("size"),
+        F.when(dec, J.strings_array(v["labels_to_exclude"], ty["labels_to_exclude"])).alias("labels_to_exclude"),
+        F.when(dec, J.strings_array(v["labels_to_include"], ty["labels_to_include"])).alias("labels_to_include"),
         # Raw JSON types of the condition members, for auditing ignored ones.
-        *[F.when(dec, J.json_type(v[f])).alias(f"_{f}_type") for f in CONDITION_FIELDS],
+        *[F.when(dec, ty[f]).alias(f"_{f}_type") for f in CONDITION_FIELDS],
     )
 
 
