@@ -111,10 +111,14 @@ def tag_versions(exports: DataFrame) -> DataFrame:
 # Selection and classification
 # ---------------------------------------------------------------------------
 
-def amenity_rule() -> Column:
-    tests = [_contains_any(tag(k), v) for k, v in AMENITY_CONTAINS_RULES.items()]
-    tests += [F.coalesce(tag(k) == v, F.lit(False)) for k, v in AMENITY_EQUALS_RULES.items()]
-    return reduce(lambda a, b: a | b, tests)
+def amenity_rule(contains_rules: dict | None = None, equals_rules: dict | None = None) -> Column:
+    """Any amenity rule holds.  The rules default to the service's own;
+    callers can pass corrected ones (say ``{"amenity": "bank"}``)."""
+    contains_rules = AMENITY_CONTAINS_RULES if contains_rules is None else contains_rules
+    equals_rules = AMENITY_EQUALS_RULES if equals_rules is None else equals_rules
+    tests = [_contains_any(tag(k), v) for k, v in contains_rules.items()]
+    tests += [F.coalesce(tag(k) == v, F.lit(False)) for k, v in equals_rules.items()]
+    return reduce(lambda a, b: a | b, tests, F.lit(False))
 
 
 def station_rule() -> Column:
@@ -123,9 +127,10 @@ def station_rule() -> Column:
     return F.coalesce(tag("railway") == "station", F.lit(False)) & named
 
 
-def select_pois(pois: DataFrame) -> DataFrame:
+def select_pois(pois: DataFrame, contains_rules: dict | None = None,
+                equals_rules: dict | None = None) -> DataFrame:
     """Current POIs meeting any amenity or station rule, each once."""
-    return pois.where(amenity_rule() | station_rule())
+    return pois.where(amenity_rule(contains_rules, equals_rules) | station_rule())
 
 
 def station_type() -> Column:

@@ -120,3 +120,11 @@ def test_current_pois_pick_latest_export(spark):
     assert fails == {4: "http_error", 5: "empty"}
     versions = {r.poi_id: r.n_versions for r in A.tag_versions(exports).collect()}
     assert versions == {5: 3}
+
+
+def test_corrected_rules_can_be_passed(spark):
+    pois = spark.createDataFrame([(1, 25.0, 121.5, {"amenity": "bank"}), (2, 25.0, 121.5, {"shop": "bakery"})],
+                                 POI_DDL)
+    assert A.select_pois(pois).count() == 0
+    fixed = A.select_pois(pois, equals_rules={"amenity": "bank"})
+    assert [r.poi_id for r in fixed.collect()] == [1]
