@@ -149,7 +149,12 @@ def rating_tables(spark: SparkSession, listings: DataFrame, exports: DataFrame,
 def rating_from_pois(spark: SparkSession, listings: DataFrame, pois: DataFrame, out: str) -> DataFrame:
     """Score, amenity counts and report per listing from current POIs."""
     classified = materialize(A.classify_pois(A.select_pois(pois)))
-    counts = A.amenity_counts(listings, classified)
+    return rating_from_counts(spark, listings, A.amenity_counts(listings, classified), out)
+
+
+def rating_from_counts(spark: SparkSession, listings: DataFrame, counts: DataFrame, out: str) -> DataFrame:
+    """Score, amenity totals, top category and report per listing from its
+    amenity counts ``(listing_id, category, n, first_poi_id)``."""
     counts.write.mode("overwrite").parquet(f"{out}/amenity_counts")
     counts = spark.read.parquet(f"{out}/amenity_counts")
     ids = listings.select("listing_id").distinct()

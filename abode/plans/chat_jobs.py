@@ -22,7 +22,13 @@ def answer_requests(requests: DataFrame, outputs: DataFrame, listings: DataFrame
     criteria = request_jobs.criteria_from(requests, outputs)
     decoded = criteria.where(F.col("status") == "decoded")
     matches = materialize(S.search_many(listings, decoded))
-    return RP.assemble_replies(criteria, matches, RP.listing_cards(listings))
+    return RP.assemble_replies(criteria, matches, shown_cards(listings, matches))
+
+
+def shown_cards(listings: DataFrame, matches: DataFrame) -> DataFrame:
+    """Cards for the listings some reply shows, not for the whole table."""
+    shown = matches.select("listing_id").distinct()
+    return RP.listing_cards(listings.join(shown, "listing_id", "left_semi"))
 
 
 def reply_assembly(spark: SparkSession, root: str) -> DataFrame:
@@ -53,9 +59,9 @@ def reply_json_sink(spark: SparkSession, root: str) -> DataFrame:
 def reply_cards_written(spark: SparkSession, root: str) -> DataFrame:
     """The cards shown to users, one row per request and shown listing."""
     listings = T.distinct_listings(spark, root)
-    matches = S.search_many(listings, request_jobs.decoded_criteria(spark, root))
-    cards = RP.listing_cards(listings)
-    return matches.join(cards, "listing_id").select("request_id", "rank", "listing_id", "price_wan", "card")
+    matches = materialize(S.search_many(listings, request_jobs.decoded_criteria(spark, root)))
+    return (matches.join(shown_cards(listings, matches), "listing_id")
+            .select("request_id", "rank", "listing_id", "price_wan", "card"))
 
 
 def search_results_with_score(spark: SparkSession, root: str) -> DataFrame:
