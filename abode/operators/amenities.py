@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from abode.functions.geo import haversine_km
 from abode.operators import spatial
+from abode.operators.skew import salted_join
 from abode.sources.tables import empty_map
 
 AMENITY_RADIUS_KM = 1.0
@@ -195,7 +196,10 @@ def amenity_counts(listings: DataFrame, classified: DataFrame,
                  .join(cats.select("poi_id", "category"), "poi_id")
                  .groupBy("lat", "lon", "category")
                  .agg(F.count(F.lit(1)).alias("n"), F.min("poi_id").alias("first_poi_id")))
-    return points.join(per_point, ["lat", "lon"]).select("listing_id", "category", "n", "first_poi_id")
+    # Fan the per-position counts out to listings; a position shared by a
+    # large share of the listings is salted so no single task takes it all.
+    return salted_join(points, per_point, ["lat", "lon"], "listing_id").select(
+        "listing_id", "category", "n", "first_poi_id")
 
 
 def multi_radius_counts(listings: DataFrame, classified: DataFrame, radii_m=(500, 1000, 2000)) -> DataFrame:

@@ -198,7 +198,7 @@ def pair_predicate() -> Column:
 
 
 def radius_pairs(listings: DataFrame, prepared: DataFrame, levels: list[int] | None = None,
-                 cells: DataFrame | None = None) -> DataFrame | None:
+                 cells: DataFrame | None = None, hot: DataFrame | None = None) -> DataFrame | None:
     """Listing rows paired with radius criteria they fully match.
 
     Criteria with a key label join on it as well as on the grid cell.
@@ -211,12 +211,13 @@ def radius_pairs(listings: DataFrame, prepared: DataFrame, levels: list[int] | N
     keyed_cells = None if cells is None else cells.where(F.col("key_label").isNotNull()
                                                           & (F.col("key_freq") > 0))
     plain = prepared.where(F.col("key_label").isNull())
-    near = radius_pairs_any(listings, plain, levels=levels, condition=pair_predicate(), cells=plain_cells)
+    near = radius_pairs_any(listings, plain, levels=levels, condition=pair_predicate(), cells=plain_cells,
+                            hot=hot)
     if near is not None:
         parts.append(near.drop("key_label"))
     keyed = prepared.where(F.col("key_label").isNotNull() & (F.col("key_freq") > 0))
     near = radius_pairs_any(with_label_key(listings), keyed, ("key_label",), levels=levels,
-                            condition=pair_predicate(), cells=keyed_cells)
+                            condition=pair_predicate(), cells=keyed_cells, hot=hot)
     if near is not None:
         parts.append(near.drop("key_label"))
     return reduce(DataFrame.unionByName, parts) if parts else None
@@ -254,11 +255,12 @@ def open_pairs(listings: DataFrame, prepared: DataFrame, chunks: int | None = No
 
 
 def search_pairs(listings: DataFrame, prepared: DataFrame, levels: list[int] | None = None,
-                 chunks: int | None = None, cells: DataFrame | None = None) -> DataFrame:
+                 chunks: int | None = None, cells: DataFrame | None = None,
+                 hot: DataFrame | None = None) -> DataFrame:
     """All ``(criteria_id, listing_id)`` matches, before any cap."""
     cols = ["criteria_id", "listing_id"]
     parts = []
-    near = radius_pairs(listings, prepared, levels, cells)
+    near = radius_pairs(listings, prepared, levels, cells, hot)
     if near is not None:
         parts.append(near.select(*cols))
     parts.extend(p.select(*cols) for p in open_pairs(listings, prepared, chunks))
@@ -293,6 +295,9 @@ def first_matches_many(listings: DataFrame, prepared: DataFrame,
     # level or chunk left empty by finished criteria costs nothing.
     levels = radius_levels(prepared)
     chunks = open_chunk_count(prepared)
+    hot = materialize(spatial.hot_cubes(listings, BASE_CELL_KM, levels)) if levels else None
+    if hot is not None and hot.isEmpty():
+        hot = spatial.NO_HOT_CUBES
     remaining, found, low = prepared, [], None
     for high in bounds:
         part = listings
@@ -300,7 +305,7 @@ def first_matches_many(listings: DataFrame, prepared: DataFrame,
             part = part.where(F.col("listing_id") > F.lit(low))
         if high is not None:
             part = part.where(F.col("listing_id") <= F.lit(high))
-        top = materialize(first_per_group(search_pairs(part, remaining, levels, chunks),
+        top = materialize(first_per_group(search_pairs(part, remaining, levels, chunks, hot=hot),
                                           "criteria_id", "listing_id", limit)
                           .select("criteria_id", "listing_id"))
         found.append(top)
@@ -427,7 +432,7 @@ def radius_levels(prepared: DataFrame) -> list[int]:
 
 def radius_pairs_any(listings: DataFrame, prepared: DataFrame, extra_keys: tuple[str, ...] = (),
                      levels: list[int] | None = None, condition: Column | None = None,
-                     cells: DataFrame | None = None) -> DataFrame | None:
+                     cells: DataFrame | None = None, hot: DataFrame | None = None) -> DataFrame | None:
     """Listing rows paired with radius criteria whose circle holds them and
     that meet ``condition`` (tested before the distance).  ``cells`` may
     hold the criteria's grid cubes computed once for repeated searches."""
@@ -436,7 +441,7 @@ def radius_pairs_any(listings: DataFrame, prepared: DataFrame, extra_keys: tuple
         levels = radius_levels(prepared)
     if not levels:
         return None
-    pairs = spatial.candidates_within_radii(listings, centers, BASE_CELL_KM, levels, extra_keys, cells)
+    pairs = spatial.candidates_within_radii(listings, centers, BASE_CELL_KM, levels, extra_keys, cells, hot)
     dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("c_lat"), F.col("c_lon"))
     test = dist <= F.col("radius_km")
     return pairs.where(test if condition is None else condition & test)

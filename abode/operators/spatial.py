@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abode.functions.geo import cell_of, haversine_km, reachable_cells
+from abode.operators.skew import hot_keys, salted_join
 
 _CELL_KEYS = ["cx", "cy", "cz"]
 
@@ -70,9 +71,18 @@ def point_cells(points: DataFrame, base_cell_km: float, levels: list[int]) -> Da
     return cell_of(p, "latitude", "longitude", F.col("_side")).drop("_side")
 
 
+# Passed as ``hot`` when the cubes are known to hold no crowded one.
+NO_HOT_CUBES = "none"
+
+
+def hot_cubes(points: DataFrame, base_cell_km: float, levels: list[int]) -> DataFrame:
+    """Cubes holding a large share of the points, with their salt counts."""
+    return hot_keys(point_cells(points, base_cell_km, levels), ["_level", *_CELL_KEYS])
+
+
 def candidates_within_radii(points: DataFrame, centers: DataFrame, base_cell_km: float,
                             levels: list[int], extra_keys: tuple[str, ...] = (),
-                            cells: DataFrame | None = None) -> DataFrame:
+                            cells: DataFrame | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Candidate ``(point row, center row)`` pairs for centers that each carry
     their own ``radius_km`` (positive), joined on a cube key.
 
@@ -80,9 +90,17 @@ def candidates_within_radii(points: DataFrame, centers: DataFrame, base_cell_km:
     present among the centers), so its rows are repeated only as often as
     there are distinct radius scales.  ``cells`` may hold the centers'
     cubes from :func:`center_cells`, computed once for repeated joins.
-    ``extra_keys`` are further equality keys both sides carry.  The exact
-    distance test is left to the caller.
+    ``extra_keys`` are further equality keys both sides carry.  Crowded
+    cubes are salted; ``hot`` may give them, computed once for repeated
+    joins.  The exact distance test is left to the caller.
     """
     c = center_cells(centers, base_cell_km) if cells is None else cells
     p = point_cells(points, base_cell_km, levels)
-    return p.join(c, ["_level", *_CELL_KEYS, *extra_keys]).drop("_level", *_CELL_KEYS)
+    # A crowded cube (a complex whose listings share a position) is spread
+    # over several tasks rather than joined in one.
+    keys = ["_level", *_CELL_KEYS, *extra_keys]
+    if isinstance(hot, str) and hot == NO_HOT_CUBES:
+        return p.join(c, keys).drop("_level", *_CELL_KEYS)
+    if hot is None:
+        hot = hot_cubes(points, base_cell_km, levels)
+    return salted_join(p, c, keys, "listing_id", hot=hot).drop("_level", *_CELL_KEYS)

@@ -122,3 +122,14 @@ def test_funnel_counts_are_monotone_and_match_search(spark):
     assert funnel[3].n_include == 59
     assert funnel[1].n_radius == sum(1 for i in range(1, 60)
                                      if haversine_py(25.0, 121.5, 25.0 + i / 1000, 121.5) <= 3.0)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from abode.operators.skew import hot_keys, salted_join
+    big = spark.createDataFrame([(i, 0 if i < 600 else i % 50) for i in range(1000)], "id BIGINT, k INT")
+    small = spark.createDataFrame([(k, f"v{k}") for k in range(0, 50, 2)] + [(0, "extra")], "k INT, v STRING")
+    assert [(r.k, r._salts) for r in hot_keys(big, ["k"], rows_per_bucket=100).collect()] == [(0, 7)]
+    got = sorted(tuple(r) for r in salted_join(big, small, ["k"], "id", rows_per_bucket=100)
+                 .select("id", "k", "v").collect())
+    want = sorted(tuple(r) for r in big.join(small, "k").select("id", "k", "v").collect())
+    assert got == want
