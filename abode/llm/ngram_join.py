@@ -187,8 +187,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     rows = materialize(_sets(docs, n, percent))
 
-    lists = (rows.where(F.col("signatures").isNotNull())
-             .select("set", "n_shingles", "sketch", F.explode("signatures").alias("sig")))
+    lists = rows.where(F.col("signatures").isNotNull()).select("set", F.explode("signatures").alias("sig"))
     # Lists of one set link nothing.  Of the others, the smallest set is
     # compared with each first, which settles whole groups of near copies.
     firsts = (lists.groupBy("sig").agg(F.min("set").alias("first"), F.max("set").alias("last"))
@@ -203,10 +202,12 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     # What is left are sets on one list that are not yet in one group.
     placed = shared.join(groups, shared.set == groups.node, "left").select(
-        "sig", "set", "n_shingles", "sketch", F.coalesce("root", "set").alias("root"))
+        "sig", "set", F.coalesce("root", "set").alias("root"))
     open_lists = (placed.groupBy("sig").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                   .where("low < high").select("sig"))
-    placed = placed.join(open_lists, "sig")
+    sketches = (rows.where(F.col("signatures").isNotNull()).select("set", "n_shingles", "sketch")
+                .dropDuplicates(["set"]))
+    placed = materialize(placed.join(open_lists, "sig").join(sketches, "set"))
     a, b = placed.alias("x"), placed.alias("y")
     differing = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_WORDS))
     most = (F.col("x.n_shingles") + F.col("y.n_shingles")) * F.lit(100 - percent)
