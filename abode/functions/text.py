@@ -40,7 +40,10 @@ def price_in_wan(price: Column) -> Column:
 
 
 def number_text(value: Column) -> Column:
-    """A number without a trailing '.0' when whole, else its decimal form."""
-    whole = (value == F.floor(value)) & (F.abs(value) < F.lit(1e15))
-    return F.when(value.isNull(), F.lit(None).cast("string")).when(
-        whole, value.cast("bigint").cast("string")).otherwise(value.cast("string"))
+    """A number in its shortest decimal form, never with an exponent: 30.0
+    gives '30', 0.0005 gives '0.0005'.  Values of 1e20 and more, and digits
+    beyond the 17th decimal, are left as Spark writes them."""
+    text = value.cast("string")
+    plain = F.when(text.contains("E") & (F.abs(value) < F.lit(1e20)), text.try_cast("decimal(38,17)").cast("string"))
+    written = F.coalesce(plain, text)
+    return F.when(written.contains("."), F.regexp_replace(written, r"\.?0+$", "")).otherwise(written)

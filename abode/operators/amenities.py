@@ -167,20 +167,23 @@ def listing_points(listings: DataFrame) -> DataFrame:
             .distinct())
 
 
-def point_pairs(points: DataFrame, pois: DataFrame, radius_km: float) -> DataFrame:
-    """``(lat, lon, poi_id, distance_km)`` for distinct listing positions."""
-    coords = points.select("lat", "lon").distinct()
+def point_pairs(points: DataFrame, pois: DataFrame, radius_km: float, keep: tuple[str, ...] = (),
+                on: tuple[str, ...] = ()) -> DataFrame:
+    """``(lat, lon, poi_id, distance_km)`` for distinct listing positions, with
+    the POI columns ``keep``; pairs agree in the columns ``on``."""
+    coords = points.select("lat", "lon", *on).distinct()
     keyed = coords.withColumn("_pt", F.struct("lat", "lon"))
-    pairs = spatial.pairs_within(keyed, pois.select("poi_id", "lat", "lon"), radius_km, "_pt", "poi_id")
+    pairs = spatial.pairs_within(keyed, pois.select("poi_id", "lat", "lon", *keep, *on), radius_km, "_pt",
+                                 "poi_id", keep, on)
     return pairs.select(F.col("_pt.lat").alias("lat"), F.col("_pt.lon").alias("lon"),
-                        "poi_id", "distance_km")
+                        "poi_id", "distance_km", *keep, *on)
 
 
 def nearby_pairs(listings: DataFrame, pois: DataFrame, radius_km: float = AMENITY_RADIUS_KM) -> DataFrame:
     """``(listing_id, poi_id, distance_km)`` for every listing and POI within
     ``radius_km``; equal to testing every pair."""
     points = listing_points(listings)
-    return points.join(point_pairs(points, pois, radius_km), ["lat", "lon"]).select(
+    return salted_join(points, point_pairs(points, pois, radius_km), ["lat", "lon"], "listing_id").select(
         "listing_id", "poi_id", "distance_km")
 
 
@@ -192,8 +195,7 @@ def amenity_counts(listings: DataFrame, classified: DataFrame,
     crowded address costs one count per category."""
     points = listing_points(listings)
     cats = classified.where(F.col("category").isNotNull())
-    per_point = (point_pairs(points, cats, radius_km)
-                 .join(cats.select("poi_id", "category"), "poi_id")
+    per_point = (point_pairs(points, cats, radius_km, keep=("category",))
                  .groupBy("lat", "lon", "category")
                  .agg(F.count(F.lit(1)).alias("n"), F.min("poi_id").alias("first_poi_id")))
     # Fan the per-position counts out to listings; a position shared by a
@@ -206,14 +208,13 @@ def multi_radius_counts(listings: DataFrame, classified: DataFrame, radii_m=(500
     """Amenity counts at several radii from one join at the largest radius."""
     points = listing_points(listings)
     cats = classified.where(F.col("category").isNotNull())
-    pairs = (point_pairs(points, cats, max(radii_m) / 1000.0)
-             .join(cats.select("poi_id", "category"), "poi_id"))
+    pairs = point_pairs(points, cats, max(radii_m) / 1000.0, keep=("category",))
     per_point = pairs.groupBy("lat", "lon", "category").agg(
         *[F.count(F.when(F.col("distance_km") <= F.lit(r / 1000.0), F.lit(1))).alias(f"n{r}")
           for r in radii_m])
     stacked = per_point.select("lat", "lon", "category", F.explode(F.array(*[
         F.struct(F.lit(r).alias("radius_m"), F.col(f"n{r}").alias("n")) for r in radii_m])).alias("s"))
-    return (points.join(stacked.where(F.col("s.n") > 0), ["lat", "lon"])
+    return (salted_join(points, stacked.where(F.col("s.n") > 0), ["lat", "lon"], "listing_id")
             .select("listing_id", F.col("s.radius_m").alias("radius_m"), "category", F.col("s.n").alias("n")))
 
 
@@ -246,7 +247,7 @@ def amenity_reports(listing_ids: DataFrame, ranked: DataFrame) -> DataFrame:
                  "rank", F.concat_ws("", F.lit("- "), F.col("category"), F.lit(": "),
                                      F.col("n").cast("string")).alias("line")))).alias("lines")))
     out = listing_ids.join(lines, "listing_id", "left")
-    n = F.coalesce(F.size("lines"), F.lit(0))
+    n = F.coalesce(F.array_size("lines"), F.lit(0))
     return out.select("listing_id", n.cast("int").alias("n_categories"),
                       F.when(n > 0, F.array_join(F.col("lines.line"), "\n"))
                        .otherwise(F.lit(NO_AMENITY_REPORT)).alias("report"))
@@ -298,9 +299,7 @@ def nearest_stations(listings: DataFrame, classified: DataFrame) -> DataFrame:
     for radius in NEAREST_RADII_KM:
         if not present:
             break
-        pairs = (point_pairs(pending.select("lat", "lon").distinct(), stations, radius)
-                 .join(stations.select("poi_id", "station_type"), "poi_id")
-                 .join(pending, ["lat", "lon", "station_type"], "left_semi"))
+        pairs = point_pairs(pending, stations, radius, on=("station_type",))
         order = F.struct("distance_km", "poi_id")
         best = materialize(pairs.groupBy("lat", "lon", "station_type")
                            .agg(F.min_by(order, order).alias("b"))
@@ -315,5 +314,5 @@ def nearest_stations(listings: DataFrame, classified: DataFrame) -> DataFrame:
         return listings.sparkSession.createDataFrame(
             [], "listing_id bigint, station_type string, poi_id bigint, distance_km double")
     best_all = reduce(DataFrame.unionByName, found)
-    return points.join(best_all, ["lat", "lon"]).select(
+    return salted_join(points, best_all, ["lat", "lon"], "listing_id").select(
         "listing_id", "station_type", "poi_id", "distance_km")

@@ -165,25 +165,19 @@ def with_condition_columns(criteria: DataFrame) -> DataFrame:
     return out
 
 
-# Extraction prompt (our own wording).  The message goes in verbatim; the
-# text names the seven keys, their units and the commute rule.
-PROMPT_HEAD = (
-    "Turn the home-search request below into one JSON object.\n"
-    "Request: \""
-)
-PROMPT_TAIL = (
-    "\"\n"
-    "Use exactly these keys: location, distance, age, size, price, labels_to_exclude, "
-    "labels_to_include.\n"
-    "- location: [latitude, longitude] of the place the search is centered on.\n"
-    "- distance: search radius in kilometers; count ten minutes of commute as 1 km.\n"
-    "- age: a condition on building age in years, such as \"age <= 10\".\n"
-    "- size: a condition on floor area, such as \"size >= 30\".\n"
-    "- price: a condition on price in NT dollars, such as \"price <= 24000000\".\n"
-    "- labels_to_exclude: list of labels a home must not have.\n"
-    "- labels_to_include: list of labels a home must have.\n"
-    "Set any key the request does not mention to null. Reply with the JSON object only, "
-    "with no other text and no markdown."
+# The model fills in a search form; the request itself comes last, as sent.
+PROMPT = (
+    "People write to a housing service in their own words. Read the message at the end and fill "
+    "in the service's search form.\n\n"
+    "Your whole answer is the form: a single JSON object, without markup or remarks around it. "
+    "A field that the message leaves open is null.\n\n"
+    "price, age, size - comparisons of the asking price in NT dollars, the building's years and "
+    "the floor area, each written with the field's name, a sign and a number: \"size >= 30\".\n"
+    "labels_to_include, labels_to_exclude - arrays of tags: what must be there and what must not.\n"
+    "location - where to look, as an array of latitude and longitude.\n"
+    "distance - how far from there, in kilometers. Travel time converts at 1 km for every ten "
+    "minutes of commute.\n\n"
+    "Message:\n"
 )
 
 
@@ -191,4 +185,4 @@ def with_prompt(validated: DataFrame) -> DataFrame:
     """``(request_id, prompt)`` for every request whose message is valid."""
     return (validated.where(F.col("status") == "ok")
             .select("request_id",
-                    F.concat(F.lit(PROMPT_HEAD), F.col("message"), F.lit(PROMPT_TAIL)).alias("prompt")))
+                    F.concat(F.lit(PROMPT), F.col("message")).alias("prompt")))

@@ -59,14 +59,16 @@ def _labels(col: Column) -> Column:
 def radius_predicate(lat: float, lon: float, distance_km: float) -> Column:
     """Within ``distance_km`` of a point, with a pushable latitude prefilter.
 
-    Rows whose latitude is out of range keep the exact test only, since the
-    formula still places them on the sphere.
+    Where a latitude is out of range, the row's or the center's, the exact test
+    alone decides, since the formula still places the point on the sphere.
     """
     if distance_km < 0:
         return F.lit(False)
+    exact = haversine_km(F.col("latitude"), F.col("longitude"), F.lit(lat), F.lit(lon)) <= distance_km
+    if abs(lat) > 90:
+        return exact
     lo, hi = latitude_window(lat, distance_km)
     window = F.col("latitude").between(lo, hi) | (F.abs(F.col("latitude")) > 90)
-    exact = haversine_km(F.col("latitude"), F.col("longitude"), F.lit(lat), F.lit(lon)) <= distance_km
     return window & exact
 
 
@@ -127,12 +129,15 @@ def first_per_group(df: DataFrame, group: str, order: str, limit: int = RESULT_L
 
 def canonical_criteria(criteria: DataFrame) -> DataFrame:
     """Add ``criteria_id``, equal for requests whose criteria are equal
-    (label lists compared as sets), so each distinct search runs once."""
+    (label lists as sets, conditions by operator and bound), so each distinct search runs once."""
+    from abode.operators.requests import with_condition_columns
+
     def label_set(name: str) -> Column:
         return F.array_sort(F.array_distinct(F.filter(F.col(name), lambda x: x.isNotNull())))
-    key = F.struct(F.col("location"), F.col("distance"), F.col("price"), F.col("age"), F.col("size"),
+    parts = [f"{name}_{part}" for name in ("price", "age", "size") for part in ("op", "bound")]
+    key = F.struct(F.col("location"), F.col("distance"), *parts,
                    label_set("labels_to_exclude").alias("ex"), label_set("labels_to_include").alias("inc"))
-    return criteria.withColumn("criteria_id", F.sha2(F.to_json(key), 256))
+    return with_condition_columns(criteria).withColumn("criteria_id", F.sha2(F.to_json(key), 256)).drop(*parts)
 
 
 def label_frequency(listings: DataFrame) -> DataFrame:
@@ -216,7 +221,10 @@ def radius_pairs(listings: DataFrame, prepared: DataFrame, levels: list[int] | N
     if near is not None:
         parts.append(near.drop("key_label"))
     keyed = prepared.where(F.col("key_label").isNotNull() & (F.col("key_freq") > 0))
-    near = radius_pairs_any(with_label_key(listings), keyed, ("key_label",), levels=levels,
+    # Listings are repeated per label and grid level, so first drop the labels
+    # that no criteria are keyed by.
+    labelled = with_label_key(listings).join(keyed.select("key_label").distinct(), "key_label", "left_semi")
+    near = radius_pairs_any(labelled, keyed, ("key_label",), levels=levels,
                             condition=pair_predicate(), cells=keyed_cells, hot=hot)
     if near is not None:
         parts.append(near.drop("key_label"))
@@ -290,7 +298,8 @@ def first_matches_many(listings: DataFrame, prepared: DataFrame,
     n_listings = listings.count()
     fractions = [f for f in PASS_FRACTIONS if f * n_listings >= PASS_MIN_LISTINGS]
     cuts = listings.approxQuantile("listing_id", fractions, 0.001) if fractions else []
-    bounds = sorted(set(cuts)) + [None]
+    # Whole numbers, as listing_id is, so the bounds reach the table scan.
+    bounds = sorted({int(c) for c in cuts}) + [None]
     # Grid levels and broadcast chunks are fixed for the whole search: a
     # level or chunk left empty by finished criteria costs nothing.
     levels = radius_levels(prepared)
@@ -330,8 +339,10 @@ def search_many(listings: DataFrame, criteria: DataFrame, limit: int = RESULT_LI
     criteria are searched once.
     """
     keyed = canonical_criteria(criteria)
-    # Every pass reads the listings again: keep the narrow projection once.
-    listings = materialize(listings.select(*MATCH_COLUMNS))
+    # Every pass reads one range of the listings: keep the narrow projection
+    # once, in that order, so a pass skips the files and row groups of others.
+    listings = materialize(listings.select(*MATCH_COLUMNS).repartitionByRange("listing_id")
+                           .sortWithinPartitions("listing_id"))
     prepared = materialize(prepared_criteria(keyed, listings))
     top = first_matches_many(listings, prepared, limit)
     return (keyed.select(key, "criteria_id").join(top, "criteria_id")

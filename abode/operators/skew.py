@@ -13,31 +13,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds more than this share of the big side's rows;
-# its rows are then spread over buckets of about ROWS_PER_BUCKET rows, at
-# most MAX_SALTS of them.
-HOT_SHARE = 0.01
-ROWS_PER_BUCKET = 200_000
-MAX_SALTS = 64
+from abode.session import materialize
 
+# A key with more rows than this is hot: its rows are spread over as many
+# buckets as keep each below this number.
+ROWS_PER_BUCKET = 200_000
 
-def hot_keys(big: DataFrame, keys: list[str], share: float = HOT_SHARE,
-             rows_per_bucket: int = ROWS_PER_BUCKET, max_salts: int = MAX_SALTS) -> DataFrame:
-    """Keys holding more than ``share`` of ``big``'s rows, with ``_salts``,
-    the number of buckets each is spread over.
 
-    At most ``1 / share`` keys can qualify, so the result is small by
-    construction and safe to broadcast."""
-    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = big.select(F.count(F.lit(1))).scalar()
-    salts = F.least(F.lit(max_salts), F.ceil(F.col("_n") / F.lit(rows_per_bucket))).cast("int")
-    return (counts.where(F.col("_n") > total * F.lit(share))
+def hot_keys(big: DataFrame, keys: list[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Keys with more than ``rows_per_bucket`` rows in ``big``, and ``_salts``,
+    the number of buckets each is spread over."""
+    salts = F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("int")
+    return (big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
             .select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1))
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], spread_by: str,
-                share: float = HOT_SHARE, rows_per_bucket: int = ROWS_PER_BUCKET,
-                max_salts: int = MAX_SALTS, hot: DataFrame | None = None) -> DataFrame:
+                rows_per_bucket: int = ROWS_PER_BUCKET, hot: DataFrame | None = None) -> DataFrame:
     """Inner join of ``big`` and ``small`` on ``keys`` with hot keys salted.
 
     ``spread_by`` is a column of ``big`` whose hash picks the bucket (a
@@ -46,14 +38,11 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], spread_by: st
     has the columns of both sides, keys once, like ``big.join(small, keys)``.
     """
     if hot is None:
-        hot = hot_keys(big, keys, share, rows_per_bucket, max_salts)
-    on = [k for k in hot.columns if k != "_salts"]
-    # At most 1 / share keys: bounded, so fetching them is safe.  Without a
-    # hot key the join is an ordinary equi-join with no salting cost.
-    rows = hot.collect()
-    if not rows:
+        hot = materialize(hot_keys(big, keys, rows_per_bucket))
+    # Without a hot key the join is an ordinary equi-join.
+    if hot.isEmpty():
         return big.join(small, keys)
-    hot = F.broadcast(big.sparkSession.createDataFrame(rows, hot.schema))
+    on = [k for k in hot.columns if k != "_salts"]
     n = F.coalesce(F.col("_salts"), F.lit(1))
     b = big.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(F.col(spread_by)), n))
     s = small.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n - 1)))

@@ -18,9 +18,12 @@ _CELL_KEYS = ["cx", "cy", "cz"]
 
 
 def pairs_within(points: DataFrame, targets: DataFrame, radius_km: float,
-                 point_id: str, target_id: str) -> DataFrame:
+                 point_id: str, target_id: str, keep: tuple[str, ...] = (),
+                 on: tuple[str, ...] = ()) -> DataFrame:
     """All ``(point_id, target_id, distance_km)`` with great-circle distance
-    at most ``radius_km``.
+    at most ``radius_km``, with the target's ``keep`` columns.
+
+    Only rows that agree in the columns ``on``, which both sides have, pair.
 
     Both inputs carry ``lat`` and ``lon``; rows with a NULL coordinate never
     pair.  ``targets`` is the side exploded to neighboring cubes, so pass the
@@ -32,13 +35,13 @@ def pairs_within(points: DataFrame, targets: DataFrame, radius_km: float,
             [], f"{point_id} bigint, {target_id} bigint, distance_km double")
     side = max(radius, 1e-3)
     p = cell_of(points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-                .select(point_id, "lat", "lon"), "lat", "lon", side)
+                .select(point_id, "lat", "lon", *on), "lat", "lon", side)
     t = reachable_cells(targets.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-                        .select(target_id, F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon")),
+                        .select(target_id, F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), *keep, *on),
                         "t_lat", "t_lon", radius, side)
     d = haversine_km(F.col("lat"), F.col("lon"), F.col("t_lat"), F.col("t_lon"))
-    return (p.join(t, _CELL_KEYS)
-             .select(point_id, target_id, d.alias("distance_km"))
+    return (p.join(t, [*_CELL_KEYS, *on])
+             .select(point_id, target_id, d.alias("distance_km"), *keep, *on)
              .where(F.col("distance_km") <= F.lit(radius)))
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from abode.operators import amenities as A
 from abode.operators import replies as RP
 from abode.operators import search as S
 from abode.operators import snapshot as SN
+from abode.operators.inference import GenerationSettings, infer
 from abode.plans import amenity_jobs, request_jobs
 from abode.session import materialize, work_dir
 from abode.sources import tables as T
@@ -25,6 +27,24 @@ def answer_requests(requests: DataFrame, outputs: DataFrame, listings: DataFrame
     return RP.assemble_replies(criteria, matches, shown_cards(listings, matches))
 
 
+def answer_with_model(spark: SparkSession, root: str, model_factory,
+                      settings: GenerationSettings = GenerationSettings()) -> DataFrame:
+    """One reply per logged request, with the criteria read by a model.
+
+    ``model_factory`` and ``settings`` go to :func:`abode.operators.inference.infer`.
+    The answers are saved before they are used, so each request is sent once and
+    every later step sees the same answer; a failed call is answered like a
+    message that was not understood.  The replies are also written as JSON.
+    """
+    requests = T.chat_requests(spark, root)
+    answers = materialize(infer(request_jobs.criteria_prompts(spark, root), model_factory, settings))
+    calls = answers.select("request_id", F.lit(1).alias("attempt"), F.current_timestamp().alias("called_at"),
+                           F.when(F.col("succeeded"), 200).otherwise(500).alias("http_status"), "model_text")
+    replies = materialize(answer_requests(requests, calls, T.distinct_listings(spark, root)))
+    RP.write_reply_records(replies, work_dir(spark, "model_reply_records"))
+    return replies
+
+
 def shown_cards(listings: DataFrame, matches: DataFrame) -> DataFrame:
     """Cards for the listings some reply shows, not for the whole table."""
     shown = matches.select("listing_id").distinct()
@@ -66,8 +86,12 @@ def reply_cards_written(spark: SparkSession, root: str) -> DataFrame:
 
 def search_results_with_score(spark: SparkSession, root: str) -> DataFrame:
     """Search results with each listing's rail score alongside."""
-    scores = amenity_jobs.transit_score(spark, root).select("listing_id", "score")
-    return (request_jobs.batch_search(spark, root).join(scores, "listing_id", "left")
+    matches = materialize(request_jobs.batch_search(spark, root))
+    shown = materialize(matches.select("listing_id").distinct())
+    listings = T.listings(spark, root).join(shown, "listing_id", "left_semi")
+    counts = A.amenity_counts(listings, amenity_jobs.classified_pois(spark, root))
+    scores = A.transit_scores(shown, counts).select("listing_id", "score")
+    return (matches.join(scores, "listing_id", "left")
             .select("request_id", "rank", "listing_id",
                     F.coalesce(F.col("score"), F.lit(0)).cast("int").alias("score")))
 
@@ -112,5 +136,5 @@ def radius_widening_search(spark: SparkSession, root: str) -> DataFrame:
     return out.select(
         "request_id", k.cast("int").alias("k"),
         F.when(k.isNotNull(), F.col("distance") * F.pow(F.lit(2.0), k)).alias("radius_km"),
-        F.coalesce(F.size("b.r"), F.lit(0)).cast("int").alias("n_results"),
+        F.coalesce(F.array_size("b.r"), F.lit(0)).cast("int").alias("n_results"),
         F.coalesce(F.col("b.r.listing_id"), F.array().cast("array<bigint>")).alias("listing_ids"))

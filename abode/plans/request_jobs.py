@@ -118,14 +118,14 @@ def distinct_messages_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct trimmed messages per day among valid requests."""
     return (validated_requests(spark, root).where(F.col("status") == "ok")
             .groupBy(utc_day(F.col("received_at")).alias("day"))
-            .agg(F.approx_count_distinct("message", 0.02).alias("n_messages")))
+            .agg(F.approx_count_distinct("message", 0.01).alias("n_messages")))
 
 
 def distinct_sessions_daily_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct client sessions per day."""
     return (T.chat_requests(spark, root).where(F.col("session_id").isNotNull())
             .groupBy(utc_day(F.col("received_at")).alias("day"))
-            .agg(F.approx_count_distinct("session_id", 0.02).alias("n_sessions")))
+            .agg(F.approx_count_distinct("session_id", 0.01).alias("n_sessions")))
 
 
 def criteria_dedup(spark: SparkSession, root: str) -> DataFrame:
