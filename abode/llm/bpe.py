@@ -58,15 +58,16 @@ class MergeAutomaton:
         made = {u + v for u, v in merges}
         chars = [t for t in vocab if t not in made and len(t.removesuffix(END)) == 1]
         state = {t: i for i, t in enumerate(t for t in chars if not t.endswith(END))}
-        copied = np.zeros(len(state) + len(merges), np.int64)
+        copied = np.zeros(len(state) + sum(not v.endswith(END) for _, v in merges), np.int64)
         rows = {t: np.ones(len(state), bool) for t in chars}
-        packed: dict[str, tuple[int, np.ndarray]] = {}
+        # One array for all rows, which goes back to the system as a whole.
+        packed = np.zeros((len(self.labels), len(copied) // 8 + 1), np.uint8)
+        lengths: dict[str, int] = {}
 
         def row(token: str) -> np.ndarray:
             known = rows.pop(token, None)
             if known is None:
-                n, bits = packed[token]
-                known = np.unpackbits(bits, count=n).view(bool)
+                known = np.unpackbits(packed[vocab[token]], count=lengths[token]).view(bool)
             old, now = len(known), len(state)
             if old == now:
                 return known
@@ -85,7 +86,8 @@ class MergeAutomaton:
                 after_u = after_v if u == v else np.append(after_u, after_u[state[v]])
             after_v[state[u]] = False
             for token, bits in ((v, after_v), (u, after_u), (u + v, after_u)):
-                packed[token] = len(bits), np.packbits(bits)
+                lengths[token] = len(bits)
+                packed[vocab[token], :(len(bits) + 7) // 8] = np.packbits(bits)
 
         # Tokens with equal rows share one.  A trie of the tokens' characters
         # leads to their arcs (id, row, next state): under "" those inside a

@@ -29,9 +29,9 @@ FAMILIES = {
     "sinitic": "zh yue",
 }
 UNDETERMINED = "und"
-BUCKETS = 4096
+BUCKETS = 2048
 # The classifiers are fitted on at most this many documents of each language.
-SAMPLE = 500
+SAMPLE = 300
 _LETTER = regex.compile(r"\p{L}")
 # Lower-case letters and all bytes of other scripts stand; the rest is a gap.
 _BYTES = np.array([b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256)], np.uint32)
@@ -44,7 +44,7 @@ def family(lang: str) -> str:
 def features(text: str) -> np.ndarray:
     """Square roots of the shares of each hashed byte triple in a text."""
     b = _BYTES[np.frombuffer(f" {text.lower()} ".encode(), np.uint8)]
-    triples = ((b[:-2] << 16 | b[1:-1] << 8 | b[2:]) * np.uint32(0x9E3779B1)) >> np.uint32(20)
+    triples = ((b[:-2] << 16 | b[1:-1] << 8 | b[2:]) * np.uint32(0x9E3779B1)) >> np.uint32(21)
     counts = np.bincount(triples[(b[1:-1] != 0x20) | (b[2:] != 0x20)], minlength=BUCKETS)
     return np.sqrt(counts / max(1, counts.sum())).astype(np.float32)
 
@@ -128,7 +128,7 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "l
                 if _LETTER.search(t):
                     middle = len(t) // 2
                     for part in (t, t[middle:middle + 60]):
-                        x.append(features(part).tobytes())
+                        x.append(features(part).astype(np.float16).tobytes())
                         y.append(c)
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), pa.array(y, pa.string())], ["x", "lang"])
 
@@ -137,8 +137,8 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "l
              .mapInArrow(rows, "x binary, lang string").toArrow())
     if not table.num_rows:
         return None
-    x = np.frombuffer(b"".join(table.column("x").to_pylist()), np.float32).reshape(-1, BUCKETS)
-    return LanguageModel(x, table.column("lang").to_pylist())
+    x = np.frombuffer(b"".join(table.column("x").to_pylist()), np.float16).reshape(-1, BUCKETS)
+    return LanguageModel(x.astype(np.float32), table.column("lang").to_pylist())
 
 
 def predict(docs: DataFrame, model: LanguageModel | None, text: str = "text",

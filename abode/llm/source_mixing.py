@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from abode.session import materialize
 
-STEPS = 24
+STEPS = 16
 # A source's permutation is cut in two steps: to one of this many stretches,
 # then within it, so that no task sorts a whole source.
 STRETCHES = 4096
