@@ -11,23 +11,33 @@ reader streams them in order and resumes anywhere.
 
 from __future__ import annotations
 
+import base64
+import functools
+import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from abode.llm.bpe import codec
 from abode.llm.hashing import mix
-from abode.llm.pretokens import tokenizer_spec
 from abode.session import materialize, work_dir
 
 LENGTH = 2048
 PER_SHARD = 512
 ROUNDS = 6
+# How byte-level vocabularies of this kind cut texts before merging.
+PATTERN = (r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s")
+# The pattern cuts white space before its last character.  Very long runs are cut
+# there beforehand, since they would exhaust the matcher's stack.  Python alone
+# counts U+001C to U+001F as white space.
+_SPACE = r"[^\S\x1c-\x1f]"
+LONG_GAP = re.compile(rf"(?<!{_SPACE})({_SPACE}{{10000,}})(?={_SPACE}[\S\x1c-\x1f])")
 
 
 def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -47,28 +57,46 @@ def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
-def pack_sequences(docs: DataFrame, spec: str, length: int, end: str) -> DataFrame:
+def rank_file(path: str | None = None) -> bytes:
+    """The contents of a byte-level vocabulary in tiktoken's format.  ``path``
+    defaults to ``byte_bpe_50k.tiktoken`` in the folder that the environment
+    variable TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        return f.read()
+
+
+@functools.lru_cache(maxsize=1)
+def encoder(ranks: bytes) -> tiktoken.Encoding:
+    """One encoder per process, kept between tasks."""
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+
+
+def token_ids(tool: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a whole text; strings of special tokens in it are ordinary text."""
+    return np.concatenate([tool.encode_to_numpy(part, disallowed_special=()) for part in LONG_GAP.split(text)])
+
+
+def pack_sequences(docs: DataFrame, ranks: bytes, length: int) -> DataFrame:
     """Sequences of ``length`` token ids: ``part`` and ``number`` (the task that
     packed it and its place there), ``first_key`` (of the document it begins
     in), ``n_tokens`` and ``tokens`` (packed ids).
 
-    Documents follow one another, each closed by the token ``end``; only the
-    last sequence of a task is filled up with it."""
+    Documents follow one another, each closed by the first id after the
+    vocabulary; only the last sequence of a task is filled up with it."""
     kind = docs.schema["key"].dataType.simpleString()
-    compiled = docs.sparkSession.sparkContext.broadcast(codec(spec))
 
     def run(batches):
-        tool = compiled.value
-        width = "<u2" if len(tool.automaton.labels) <= 1 << 16 else "<u4"
-        closing = np.array([tool.automaton.labels.index(end)], "<u4").tobytes()
+        tool = encoder(ranks)
+        end = tool.max_token_value + 1
         part, number, held, starts, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def cut(last: bool):
             nonlocal number, held, starts, size
-            ids = np.frombuffer(b"".join(held), "<u4")
+            ids = np.concatenate(held)
             full = -(-len(ids) // length) if last else len(ids) // length
-            rows = np.append(ids, np.full(max(0, full * length - len(ids)), np.frombuffer(closing, "<u4")))
-            rows = rows[:full * length].astype(width).reshape(full, length)
+            rows = np.append(ids, np.full(max(0, full * length - len(ids)), end, np.uint32))
+            rows = rows[:full * length].astype(f"<u{id_bytes(tool)}").reshape(full, length)
             places = np.array([at for at, _ in starts])
             first = np.searchsorted(places, np.arange(full) * length, side="right") - 1
             out = pa.RecordBatch.from_arrays(
@@ -81,15 +109,15 @@ def pack_sequences(docs: DataFrame, spec: str, length: int, end: str) -> DataFra
             rest = ids[full * length:]
             begun = np.searchsorted(places, full * length, side="right") - 1
             starts = [(max(0, at - full * length), key) for at, key in starts[begun:]]
-            number, held, size = number + full, [rest.tobytes()], len(rest)
+            number, held, size = number + full, [rest], len(rest)
             return out
 
         for batch in batches:
             key_type = batch.column("key").type
             for key, text in zip(batch.column("key"), batch.column("text")):
                 starts.append((size, key.as_py()))
-                held += [tool.encode(text.as_py() or ""), closing]
-                size += len(held[-2]) // 4 + 1
+                held += [token_ids(tool, text.as_py() or ""), np.array([end], np.uint32)]
+                size += len(held[-2]) + 1
                 if size >= 512 * length:
                     yield cut(False)
         if size:
@@ -98,20 +126,25 @@ def pack_sequences(docs: DataFrame, spec: str, length: int, end: str) -> DataFra
     return docs.mapInArrow(run, f"part int, number long, first_key {kind}, n_tokens int, tokens binary")
 
 
-def write_in_training_order(docs: DataFrame, spec: str, path: str, key: str = "doc_id", text: str = "text",
-                            length: int = LENGTH, per_shard: int = PER_SHARD, seed: int = 1,
-                            end: str = "<|endoftext|>") -> DataFrame:
+def id_bytes(tool: tiktoken.Encoding) -> int:
+    """Bytes that each id takes in a shard."""
+    return 2 if tool.max_token_value + 1 < 1 << 16 else 4
+
+
+def write_in_training_order(docs: DataFrame, ranks: bytes, path: str, key: str = "doc_id", text: str = "text",
+                            length: int = LENGTH, per_shard: int = PER_SHARD, seed: int = 1) -> DataFrame:
     """Tokenize, permute and write the corpus to ``path``; returns one row per
     sequence: ``slot``, ``shard``, ``byte_offset`` in it, ``n_tokens`` (the rest
     is filling) and ``first_key``, the document it begins in.
 
+    ``ranks`` is a vocabulary as :func:`rank_file` reads it.
     ``path`` gets a Parquet table with one row per shard and its ids in
     ``tokens``, 2 bytes each for vocabularies of up to 65,536 tokens, else 4;
     read it with :func:`read_sequences`.  Null and empty texts add only the
     closing token, and repeated rows are written as often as they occur.  Other
     columns are ignored.  An empty table gives an empty result and no shards.
     """
-    packed = materialize(pack_sequences(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), spec, length, end))
+    packed = materialize(pack_sequences(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), ranks, length))
     parts = packed.groupBy("part").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.orderBy("part")) - F.col("n")  # one row per task
     n = packed.count()
@@ -120,7 +153,8 @@ def write_in_training_order(docs: DataFrame, spec: str, path: str, key: str = "d
     def slot(index: pd.Series) -> pd.Series:
         return pd.Series(permute(index.to_numpy(), n, seed))
 
-    placed = (packed.join(parts.withColumn("before", before).drop("n"), "part")
+    # One short row per packing task: small enough to send to every task.
+    placed = (packed.join(F.broadcast(parts.withColumn("before", before).drop("n")), "part")
               .withColumn("slot", slot(F.col("before") + F.col("number")))
               .withColumn("shard", F.floor(F.col("slot") / per_shard)))
 
@@ -145,7 +179,7 @@ def write_in_training_order(docs: DataFrame, spec: str, path: str, key: str = "d
     (placed.select("shard", "slot", "tokens").repartitionByRange("shard").sortWithinPartitions("slot")
      .mapInArrow(join, "shard long, first_slot long, n_sequences int, tokens binary")
      .write.option("compression", "zstd").parquet(path))
-    stride = F.octet_length("tokens")
+    stride = length * id_bytes(encoder(ranks))
     return placed.select("slot", "shard", (F.col("slot") % per_shard * stride).alias("byte_offset"), "n_tokens",
                          F.col("first_key").alias(f"first_{key}"))
 
@@ -164,8 +198,8 @@ def read_sequences(spark: SparkSession, path: str, first: int = 0, count: int |
     return rows.where(F.col("slot") >= first) if count is None else rows.where(F.col("slot").between(first, first + count - 1))
 
 
-def training_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+def training_sequences(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Write all documents in training order below the shared checkpoint folder
     and list where each sequence lies."""
-    return write_in_training_order(spark.read.parquet(f"{root}/documents.parquet"), tokenizer_spec(tokenizer),
+    return write_in_training_order(spark.read.parquet(f"{root}/documents.parquet"), rank_file(vocabulary),
                                    work_dir(spark, "training-order"))

@@ -3,16 +3,16 @@
 All rows are made up for the tests.
 """
 
+import os
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from abode.llm import graph_search, hamming_search, training_order
-from abode.llm.bpe import codec
 from abode.llm.components import components
-from abode.llm.pretokens import tokenizer_spec
 
 DDL = "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT"
 
@@ -78,18 +78,21 @@ def test_slots_are_a_permutation(n):
 
 
 def test_training_order_round_trip(spark, tmp_path):
-    texts = ["a short text", None, "", "many words here " * 40, "again", "again"]
+    texts = ["a short text", None, "", "Many words  here\n\n " * 40, "again", "again", "<|endoftext|> it's",
+             "a" + " " * 30_000 + "b", "\n" * 20_000, "x" + "\t" * 12_000 + "\x1c y"]
     table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id BIGINT, text STRING")
-    path, spec = str(tmp_path / "order"), tokenizer_spec()
-    listed = training_order.write_in_training_order(table, spec, path, length=16, per_shard=3).collect()
+    path, ranks = str(tmp_path / "order"), training_order.rank_file()
+    listed = training_order.write_in_training_order(table, ranks, path, length=16, per_shard=3).collect()
     written = {r.slot: r.tokens for r in training_order.read_sequences(spark, path).collect()}
     assert sorted(written) == sorted(r.slot for r in listed) == list(range(len(listed)))
     got = Counter(t for r in listed for t in np.frombuffer(written[r.slot], "<u2")[:r.n_tokens].tolist())
-    tool = codec(spec)
-    want = Counter(t for x in texts for t in [*np.frombuffer(tool.encode(x or ""), "<u4").tolist(), 49407])
+    # Another library's encoder for the same vocabulary.
+    other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    other.encode_special_tokens = True
+    want = Counter(t for x in texts for t in [*other.encode(x or "", add_special_tokens=False).ids, 50256])
     assert got == want
     assert sorted(r.slot for r in training_order.read_sequences(spark, path, 4, 5).collect()) == [4, 5, 6, 7, 8]
     shards = {r.shard: r.tokens for r in spark.read.parquet(path).collect()}
     for r in listed:
         assert shards[r.shard][r.byte_offset:r.byte_offset + 32] == written[r.slot]
-    assert training_order.write_in_training_order(table.limit(0), spec, str(tmp_path / "none")).count() == 0
+    assert training_order.write_in_training_order(table.limit(0), ranks, str(tmp_path / "none")).count() == 0
