@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,21 +28,36 @@ CHUNK = 4_000_000
 PARTITION = 2_000_000
 
 
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Compressed whole numbers, most of them small: first the lowest byte of
+    each, then the next, and so on."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes())
+
+
+def _expand(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
     """Documents packed into chunks: keys, numbers of words, the distinct word
-    hashes, and every word as its place among those."""
+    hashes from the most frequent on, and every word as its place among those."""
     kind = docs.schema["key"].dataType.simpleString()
-    schema = f"chunk long, keys array<{kind}>, lengths array<int>, vocabulary array<long>, words array<int>"
+    schema = f"chunk long, keys array<{kind}>, lengths array<int>, n_words long, vocabulary array<long>, words binary"
 
     def pack(batches):
         number, keys, words, size = TaskContext.get().partitionId() << 20, [], [], 0
 
         def packed():
-            vocabulary, places = np.unique(np.concatenate(words), return_inverse=True)
-            columns = [[number], [keys], [[len(w) for w in words]], [vocabulary.view(np.int64)], [places.astype(np.int32)]]
-            types = [pa.int64(), pa.list_(key_type), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int32())]
+            vocabulary, places, counts = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+            order = np.argsort(-counts)
+            ranks = np.empty(len(order), np.int32)
+            ranks[order] = np.arange(len(order))
+            columns = [[number], [keys], [[len(w) for w in words]], [size], [vocabulary[order].view(np.int64)],
+                       [_squeeze(ranks[places])]]
+            types = [pa.int64(), pa.list_(key_type), pa.list_(pa.int32()), pa.int64(), pa.list_(pa.int64()), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                              ["chunk", "keys", "lengths", "vocabulary", "words"])
+                                              ["chunk", "keys", "lengths", "n_words", "vocabulary", "words"])
 
         for batch in batches:
             key_type = batch.column("key").type
@@ -71,16 +87,15 @@ def _ngrams(words: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarr
     return out
 
 
-def _distinct(chunk: dict, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    words = np.asarray(chunk["vocabulary"]).view(np.uint64)[chunk["words"]]
-    grams = _ngrams(words, np.asarray(chunk["lengths"]), order)
+def _distinct(chunk: pa.Table | pa.RecordBatch, row: int, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams at each word of a chunk, and their distinct hashes with the
+    places and counts of each."""
+    lengths, vocabulary = (chunk.column(c)[row].values.to_numpy() for c in ("lengths", "vocabulary"))
+    words = vocabulary.view(np.uint64)[_expand(chunk.column("words")[row].as_py(), np.int32)]
+    grams = _ngrams(words, lengths, order)
     return grams, *np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
 
 
-def _columns(table, row: int, names: list[str]) -> dict:
-    return {n: table.column(n)[row].values.to_numpy() for n in names}
-
-
 def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", order: int = 2,
                    least: int = 2) -> DataFrame:
     """``key``, ``n_words``, ``log_score`` (the summed natural logarithm of
@@ -95,38 +110,35 @@ def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", ord
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = docs.schema["key"].dataType.simpleString()
     chunks = materialize(_chunks(docs))
-    n_words = chunks.agg(F.sum(F.size("words"))).first()[0] or 0
+    n_words = chunks.agg(F.sum("n_words")).first()[0] or 0
     parts = 1 + n_words * order // PARTITION
-    names = ["lengths", "vocabulary", "words"]
 
     def send(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                _, found, _, counts = _distinct(_columns(batch, row, names), order)
+                _, found, _, counts = _distinct(batch, row, order)
                 # Each partition takes an equal range of hashes.
                 ends = np.searchsorted(found, np.arange(1, parts, dtype=np.uint64) * np.uint64((2 ** 64 - 1) // parts))
                 for part, (h, c) in enumerate(zip(np.split(found, ends), np.split(counts, ends))):
                     yield pa.RecordBatch.from_pydict({
                         "part": pa.array([part], pa.int32()), "chunk": batch.column("chunk").slice(row, 1),
                         "ngrams": pa.array([h.tobytes()], pa.binary()),
-                        "counts": pa.array([c.astype(np.uint32).tobytes()], pa.binary())})
+                        "counts": pa.array([_squeeze(c.astype(np.uint32))], pa.binary())})
 
     def count(table):
         hashes = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("ngrams")]
-        counts = [np.frombuffer(x.as_py(), np.uint32) for x in table.column("counts")]
+        counts = [_expand(x.as_py(), np.uint32) for x in table.column("counts")]
         _, places = np.unique(np.concatenate(hashes), return_inverse=True)
         totals = np.bincount(places, np.concatenate(counts))[places].astype(np.int64)
         back = np.split(totals, np.cumsum([len(h) for h in hashes])[:-1])
         return pa.table({"part": table.column("part"), "chunk": table.column("chunk"),
-                         "totals": pa.array([t.tobytes() for t in back], pa.binary())})
+                         "totals": pa.array(map(_squeeze, back), pa.binary())})
 
     def score(left, right):
-        keys, lengths, scores = left.column("keys")[0].values, np.empty(0, int), np.empty(0)
-        chunk = _columns(left, 0, names)
-        lengths = chunk["lengths"]
-        grams, _, places, _ = _distinct(chunk, order)
+        keys, lengths = left.column("keys")[0].values, left.column("lengths")[0].values.to_numpy()
+        grams, _, places, _ = _distinct(left, 0, order)
         parts = sorted(zip(right.column("part").to_pylist(), right.column("totals").to_pylist()))
-        totals = np.concatenate([np.frombuffer(t, np.int64) for _, t in parts])[places].reshape(order, -1)
+        totals = np.concatenate([_expand(t, np.int64) for _, t in parts])[places].reshape(order, -1)
         scores = np.log(totals[0] / n_words)
         for n in range(1, order):
             context = np.concatenate([[1], totals[n - 1][:-1]])
@@ -136,12 +148,12 @@ def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", ord
         sums = np.diff(np.concatenate([[0], np.cumsum(scores)])[np.concatenate([[0], np.cumsum(lengths)])])
         return pa.table({"key": keys, "n_words": pa.array(lengths, pa.int64()), "log_score": pa.array(sums, pa.float64())})
 
-    totals = (chunks.select("chunk", *names).where(F.size("words") > 0)
+    totals = (chunks.select("chunk", "lengths", "vocabulary", "words").where(F.col("n_words") > 0)
               .mapInArrow(send, "part int, chunk long, ngrams binary, counts binary")
               .groupBy("part").applyInArrow(count, "part int, chunk long, totals binary"))
-    scored = (chunks.where(F.size("words") > 0).groupBy("chunk").cogroup(totals.groupBy("chunk"))
+    scored = (chunks.where(F.col("n_words") > 0).groupBy("chunk").cogroup(totals.groupBy("chunk"))
               .applyInArrow(score, f"key {kind}, n_words long, log_score double"))
-    silent = (chunks.where(F.size("words") == 0)
+    silent = (chunks.where(F.col("n_words") == 0)
               .select(F.explode("keys").alias("key"), F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("log_score")))
     return scored.union(silent).select(
         F.col("key").alias(key), "n_words", F.when(F.col("n_words") > 0, F.col("log_score")).otherwise(0.0).alias("log_score"),
