@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import functools
 import json
+import pickle
 import struct
 
 import numpy as np
@@ -181,11 +182,27 @@ class Codec:
         return self.automaton.decode(ids)
 
 
+class _Pickled:
+    """Pickled bytes that turn into their object where they are unpickled next."""
+
+    def __init__(self, data: bytes):
+        self.data = data
+
+    def __reduce__(self):
+        return pickle.loads, (self.data,)
+
+
 @functools.lru_cache(maxsize=1)
-def codec(spec: str) -> Codec:
-    """The codec of a tokenizer, compiled once where jobs are planned; tasks
-    get the finished tables (about 25 MB for 50,000 tokens)."""
-    return Codec(spec)
+def compiled_codec(spec: str) -> _Pickled:
+    """The codec of a tokenizer, ready to be broadcast (about 27 MB for 50,000
+    tokens).  One task compiles it, which takes ten times that memory, so the
+    process that plans the jobs stays small."""
+    def compile_once(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"codec": pa.array([pickle.dumps(Codec(spec))], pa.binary())})
+
+    one = SparkSession.active().range(0, 1, 1, 1).mapInArrow(compile_once, "codec binary")
+    return _Pickled(bytes(one.collect()[0].codec))
 
 
 def encode_texts(docs: DataFrame, spec: str, text: str = "text",
@@ -205,7 +222,7 @@ def encode_texts(docs: DataFrame, spec: str, text: str = "text",
                          F.coalesce(docs[text], F.lit("")).alias("t"))
     fields = [f"c{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(kept)]
     fields += ["ids binary", *(["decoded string"] if decoded else [])]
-    compiled = docs.sparkSession.sparkContext.broadcast(codec(spec))
+    compiled = docs.sparkSession.sparkContext.broadcast(compiled_codec(spec))
 
     def run(batches):
         tool = compiled.value
