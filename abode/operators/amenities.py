@@ -82,9 +82,14 @@ def current_pois(exports: DataFrame) -> DataFrame:
     """One row per node: its sighting in the latest export (ties to the
     larger export_id).  A single aggregation with partial combine, so a node
     seen in thousands of exports is reduced inside each task first."""
+    return latest_nodes(node_versions(exports))
+
+
+def latest_nodes(versions: DataFrame) -> DataFrame:
+    """The latest of several versions of each node."""
     latest = F.max_by(F.struct("lat", "lon", "tags", "export_id", "fetched_at"),
                       F.struct("fetched_at", "export_id"))
-    return (node_versions(exports).groupBy("poi_id").agg(latest.alias("v"))
+    return (versions.groupBy("poi_id").agg(latest.alias("v"))
             .select("poi_id", "v.lat", "v.lon", "v.tags", "v.export_id", "v.fetched_at"))
 
 

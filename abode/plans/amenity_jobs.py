@@ -154,22 +154,26 @@ def rating_from_pois(spark: SparkSession, listings: DataFrame, pois: DataFrame,
 
 def rating_from_counts(spark: SparkSession, listings: DataFrame, counts: DataFrame, out: str) -> DataFrame:
     """Score, amenity totals, top category and report per listing from its
-    amenity counts ``(listing_id, category, n, first_poi_id)``."""
+    amenity counts ``(listing_id, category, n, first_poi_id)``, with both
+    tables written under ``out``."""
     counts.write.mode("overwrite").parquet(f"{out}/amenity_counts")
-    counts = spark.read.parquet(f"{out}/amenity_counts")
+    ratings(listings, spark.read.parquet(f"{out}/amenity_counts")).write.mode("overwrite").parquet(f"{out}/listing_scores")
+    return spark.read.parquet(f"{out}/listing_scores")
+
+
+def ratings(listings: DataFrame, counts: DataFrame) -> DataFrame:
+    """Score, amenity totals, top category and report per distinct listing."""
     ids = listings.select("listing_id").distinct()
     ranked = A.rank_amenities(counts)
     scores = A.transit_scores(ids, counts)
     totals = counts.groupBy("listing_id").agg(F.sum("n").alias("n_amenities"))
     top = ranked.where(F.col("rank") == 1).select("listing_id", F.col("category").alias("top_category"))
     reports = A.amenity_reports(ids, ranked)
-    table = (scores.join(totals, "listing_id", "left").join(top, "listing_id", "left")
+    return (scores.join(totals, "listing_id", "left").join(top, "listing_id", "left")
              .join(reports, "listing_id", "left")
              .select("listing_id", "score", "has_mrt", "has_tra", "has_hsr",
                      F.coalesce(F.col("n_amenities"), F.lit(0)).cast("bigint").alias("n_amenities"),
                      "top_category", "report"))
-    table.write.mode("overwrite").parquet(f"{out}/listing_scores")
-    return spark.read.parquet(f"{out}/listing_scores")
 
 
 def amenity_rating_batch(spark: SparkSession, root: str) -> DataFrame:

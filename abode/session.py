@@ -57,11 +57,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/abode/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with ``os`` functions."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def materialize(df):
     """Write a DataFrame as a Parquet table in the shared checkpoint folder
     and read it back.
