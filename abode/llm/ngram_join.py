@@ -24,7 +24,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abode.llm.components import components
@@ -37,6 +37,10 @@ LIST_COST = 8
 # Width ratio of the size ranges that share one way of splitting into blocks.
 RANGE = 1.25
 SKETCH_WORDS = 4
+# With so many blocks and a similarity of at least 80%, two linked sets agree
+# only on blocks that both leave empty with a chance below 1e-18, about that of
+# two sets having equal hashes.  Empty blocks are then not listed.
+MANY_BLOCKS = 50
 
 
 def shingles(text: str | None, n: int) -> np.ndarray:
@@ -101,7 +105,8 @@ class Signatures:
             block = (hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
             edges = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
             place = np.arange(blocks, dtype=np.uint64) + np.uint64(number << 32) + np.uint64(1)
-            out.append(mix(sums[edges[1:]] - sums[edges[:-1]] + place * ODD))
+            listed = mix(sums[edges[1:]] - sums[edges[:-1]] + place * ODD)
+            out.append(listed[edges[1:] > edges[:-1]] if blocks >= MANY_BLOCKS and self.percent >= 80 else listed)
         return mix(np.concatenate(out)) if out else np.empty(0, np.uint64)
 
 
@@ -163,6 +168,13 @@ def _contents(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
             .where("`set` = found").drop("found").dropDuplicates(["set"]))
 
 
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """False if the sketches of two sets already show too many differences."""
+    differing = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS))
+    most = (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * F.lit(100 - percent)
+    return differing * F.lit(100 + percent) <= most
+
+
 def _linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     left = contents.select(F.col("set").alias("a"), F.col("shingles").alias("sa"))
@@ -195,9 +207,12 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     shared = materialize(lists.join(firsts, "sig").dropDuplicates(["sig", "set"]))
     holders = rows.where(F.col("signatures").isNotNull()).groupBy("set").agg(F.min("key").alias("holder"))
     contents = materialize(_contents(docs, holders.join(shared.select("set").distinct(), "set"), n))
-    first_links = materialize(_linked(
-        shared.where("`set` <> first").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct(),
-        contents, percent))
+    sketches = materialize(rows.where(F.col("signatures").isNotNull()).select("set", "n_shingles", "sketch")
+                           .dropDuplicates(["set"]))
+    pairs = shared.where("`set` <> first").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct()
+    pairs = (pairs.join(sketches.alias("x"), F.col("a") == F.col("x.set"))
+             .join(sketches.alias("y"), F.col("b") == F.col("y.set")).where(_may_link("x", "y", percent)).select("a", "b"))
+    first_links = materialize(_linked(pairs, contents, percent))
     groups = components(first_links)
 
     # What is left are sets on one list that are not yet in one group.
@@ -205,14 +220,10 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
         "sig", "set", F.coalesce("root", "set").alias("root"))
     open_lists = (placed.groupBy("sig").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                   .where("low < high").select("sig"))
-    sketches = (rows.where(F.col("signatures").isNotNull()).select("set", "n_shingles", "sketch")
-                .dropDuplicates(["set"]))
     placed = materialize(placed.join(open_lists, "sig").join(sketches, "set"))
     a, b = placed.alias("x"), placed.alias("y")
-    differing = sum(F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_WORDS))
-    most = (F.col("x.n_shingles") + F.col("y.n_shingles")) * F.lit(100 - percent)
     pairs = (a.join(b, (F.col("x.sig") == F.col("y.sig")) & (F.col("x.root") < F.col("y.root"))
-                    & (differing * F.lit(100 + percent) <= most))
+                    & _may_link("x", "y", percent))
              .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct())
     groups = components(first_links.union(_linked(pairs, contents, percent)))
 
