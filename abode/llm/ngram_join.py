@@ -1,5 +1,5 @@
-"""Exact Jaccard join of documents on their word shingles, and the groups of
-near copies it yields.
+"""Exact Jaccard join of documents on their word shingles: the groups of near
+copies it yields, and every document's number of links.
 
 The join treats sets by size.  Small sets list their subsets of the fixed
 sizes that a partner must share.  Large sets would have far too many, so they
@@ -41,6 +41,11 @@ SKETCH_WORDS = 4
 # only on blocks that both leave empty with a chance below 1e-18, about that of
 # two sets having equal hashes.  Empty blocks are then not listed.
 MANY_BLOCKS = 50
+# Links are counted between tiles of a group, each of about so many sets and
+# shingles at most, in matrices of so many columns.
+TILE_SETS = 2000
+TILE_SHINGLES = 1_000_000
+COLUMNS = 4096
 
 
 def shingles(text: str | None, n: int) -> np.ndarray:
@@ -184,16 +189,82 @@ def _linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
             .where(both * 100 >= (F.size("sa") + F.size("sb") - both) * percent).select("a", "b"))
 
 
+def _common(sets: list[np.ndarray], left: slice, right: slice) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right."""
+    _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    # A shingle of one set only is shared by none.
+    row, column = row[seen[column] > 1], (np.cumsum(seen > 1) - 1)[column[seen[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    out = np.zeros((len(range(len(sets))[left]), len(range(len(sets))[right])), np.float32)
+    width = int(column[-1]) + 1 if len(column) else 0
+    for start in range(0, width, COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        has = np.zeros((len(sets), min(COLUMNS, width - start)), np.float32)
+        has[row[low:high], column[low:high] - start] = 1
+        out += has[left] @ has[right].T
+    return out.astype(np.int64)
+
+
+def _link_counts(groups: DataFrame, contents: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
+    """For each set of a group (``set``), the number of documents with another
+    set that it is linked to (``linked``).
+
+    Links never leave a group, so all pairs within each group are compared.
+    Large groups are cut into tiles, and every pair of tiles is a piece of work
+    of its own; pairs of sets never become rows."""
+    members = (groups.select(F.col("node").alias("set"), "root").join(contents, "set").join(copies, "set")
+               .select("root", "set", "copies", "shingles"))
+    tiles = members.groupBy("root").agg(F.greatest(
+        F.ceil(F.count("*") / TILE_SETS), F.ceil(F.sum(F.size("shingles")) / TILE_SHINGLES)).cast("int").alias("tiles"))
+    tiles = materialize(tiles)
+    small = 1 + (tiles.where("tiles = 1").count() // 200)
+    own = F.pmod(F.xxhash64("set"), F.col("tiles")).cast("int")
+    sent = (members.join(tiles, "root").withColumn("tile", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            .withColumn("i", F.least("tile", "other")).withColumn("j", F.greatest("tile", "other"))
+            .withColumn("part", F.when(F.col("tiles") > 1, F.xxhash64("root", "i", "j"))
+                        .otherwise(F.pmod(F.xxhash64("root"), F.lit(small))))
+            .select("part", "root", "i", "j", "tile", "set", "copies", "shingles"))
+
+    def count(table):
+        root, i, j, tile, ids, copies = (table.column(c).to_numpy() for c in ("root", "i", "j", "tile", "set", "copies"))
+        shingles = table.column("shingles").combine_chunks()
+        ends, values = shingles.offsets.to_numpy(), shingles.values.to_numpy()
+        order = np.lexsort((tile, j, i, root))
+        new = np.any([np.diff(x[order]) != 0 for x in (root, i, j)], axis=0)
+        linked = np.zeros(len(order), np.int64)
+        for rows in np.split(order, np.flatnonzero(new) + 1):
+            sets = [values[ends[r]:ends[r + 1]] for r in rows]
+            sizes = np.array([len(s) for s in sets])
+            same = i[rows[0]] == j[rows[0]]
+            cut = np.searchsorted(tile[rows], j[rows[0]])
+            left, right = (slice(None), slice(None)) if same else (slice(0, cut), slice(cut, None))
+            both = _common(sets, left, right)
+            links = both * 100 >= (sizes[left, None] + sizes[None, right] - both) * percent
+            if same:
+                np.fill_diagonal(links, False)
+            else:
+                linked[rows[right]] = copies[rows[left]] @ links
+            linked[rows[left]] = links @ copies[rows[right]]
+        return pa.table({"set": ids, "linked": linked})
+
+    return (sent.groupBy("part").applyInArrow(count, "`set` long, linked long")
+            .groupBy("set").agg(F.sum("linked").alias("linked")))
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                n: int = 3, percent: int = 90) -> DataFrame:
-    """Size of every document's shingle set and the group it belongs to:
-    ``key``, ``n_shingles`` and ``component_id``, the smallest key that a
-    chain of links leads to.
+                n: int = 3, percent: int = 90, links: bool = True) -> DataFrame:
+    """Size of every document's shingle set, the group it belongs to and its
+    number of links: ``key``, ``n_shingles``, ``component_id``, the smallest
+    key that a chain of links leads to, and, unless ``links`` is false,
+    ``n_links``, the number of other documents it is linked to.
 
     Documents are linked when their shared shingles make up at least
     ``percent`` of all shingles that either has.  Null texts and texts without
     words have no shingles and no links, so each is its own group.  Copies and
-    repeated rows form one group, whose id ignores null keys.  Other columns
+    repeated rows are linked and form one group, whose id ignores null keys.  Other columns
     are not looked at, and an empty table gives an empty result.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -227,14 +298,24 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
              .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct())
     groups = components(first_links.union(_linked(pairs, contents, percent)))
 
-    sets = rows.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("key").alias("low"))
-    sets = sets.join(groups, sets.set == groups.node, "left").select("set", "low", F.coalesce("root", "set").alias("root"))
+    sets = rows.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("key").alias("low"), F.count("*").alias("copies"))
+    n_links = F.col("copies") - 1
+    if links:
+        groups = materialize(groups)
+        counts = materialize(_link_counts(groups, contents, sets.select("set", "copies"), percent))
+        sets, n_links = sets.join(counts, "set", "left"), n_links + F.coalesce("linked", F.lit(0))
+    sets = (sets.withColumn("n_links", n_links).join(groups, sets.set == groups.node, "left")
+            .select("set", "low", "n_links", F.coalesce("root", "set").alias("root")))
     lowest = sets.groupBy("root").agg(F.min("low").alias("component_id"))
-    return (rows.select("key", "n_shingles", "set").join(sets.join(lowest, "root").select("set", "component_id"), "set", "left")
-            .select(F.col("key").alias(key), "n_shingles",
-                    F.when(F.col("set").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id")))
+    out = (rows.select("key", "n_shingles", "set")
+           .join(sets.join(lowest, "root").select("set", "component_id", "n_links"), "set", "left")
+           .select(F.col("key").alias(key), "n_shingles",
+                   F.when(F.col("set").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id"),
+                   F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
+    return out if links else out.drop("n_links")
 
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Groups of exact and near copies among all documents."""
+    """Groups of exact and near copies among all documents, and how many others
+    each document is linked to."""
     return near_copies(spark.read.parquet(f"{root}/documents.parquet"))

@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the document with the smallest doc_id of each group that shares
     four fifths of its five-word shingles.  Rows that repeat a doc_id are one
     document.  Rows without a doc_id can't be told from one another and stay."""
-    groups = ngram_join.near_copies(docs, n=5, percent=80)
+    groups = ngram_join.near_copies(docs, n=5, percent=80, links=False)
     copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
     kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
     repeated = materialize(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))

@@ -65,7 +65,7 @@ def linked_groups(texts):
     for t in texts:
         w = (t or "").encode().lower().split()
         sets.append({tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} if w else set())
-    root = list(range(len(texts)))
+    root, links = list(range(len(texts))), Counter()
 
     def find(i):
         while root[i] != i:
@@ -76,10 +76,13 @@ def linked_groups(texts):
             if a and 100 * len(a & b) >= 90 * len(a | b):
                 x, y = sorted((find(i), find(j)))
                 root[y] = x
-    return {i: (len(s), find(i)) for i, s in enumerate(sets)}
+                links.update((i, j))
+    return {i: (len(s), find(i), links[i]) for i, s in enumerate(sets)}
 
 
-def test_near_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("tile", [ngram_join.TILE_SETS, 3])
+def test_near_copies_equal_brute_force(spark, monkeypatch, tile):
+    monkeypatch.setattr(ngram_join, "TILE_SETS", tile)
     rng = np.random.default_rng(5)
     words = np.array([f"w{i}" for i in range(400)])
     texts = [None, "", "A b", "a  B", "a b", "one", "x y z", "X y\tz"]
@@ -91,15 +94,15 @@ def test_near_copies_equal_brute_force(spark):
                 base[at] = rng.choice(words)
             texts.append(" ".join(base))
             texts.append(" ".join(base[edits:]))
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_copies(docs(spark, texts)).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in ngram_join.near_copies(docs(spark, texts)).collect()}
     assert got == linked_groups(texts)
 
 
 def test_one_large_group_of_near_copies(spark):
     base = [f"w{i}" for i in range(200)]
     texts = [" ".join(base[:i] + [f"x{i}"] + base[i + 1:]) for i in range(150)] * 2 + ["something else entirely here"]
-    got = {r.doc_id: r.component_id for r in ngram_join.near_copies(docs(spark, texts)).collect()}
-    assert got == {i: 0 for i in range(300)} | {300: 300}
+    got = {r.doc_id: (r.component_id, r.n_links) for r in ngram_join.near_copies(docs(spark, texts)).collect()}
+    assert got == {i: (0, 299) for i in range(300)} | {300: (300, 0)}
 
 
 def test_license_places(spark):
