@@ -1,6 +1,6 @@
 """Mixing the sources of a corpus to target weights.
 
-Each source's share of all words is raised to an exponent between 0 (all
+Each source's share of all tokens is raised to an exponent between 0 (all
 sources weigh the same) and 1 (weights follow size).  The exponent is found by
 bisection, so that the weights have a wanted entropy or no source repeats more
 often than allowed.  Weights become documents in blocks: a source due 2.4
@@ -15,6 +15,8 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from abode.llm.pretokens import tokenizer_spec
+from abode.llm.token_counts import count_tokens
 from abode.session import materialize
 
 STEPS = 16
@@ -24,10 +26,19 @@ STRETCHES = 4096
 
 
 def count_words(text: Column) -> Column:
-    """Words between white space; the default size of a document."""
+    """Words between white space: a quick size, for languages that have them."""
     return F.regexp_count(text, F.lit(r"\S+"))
 
 
+def token_sizes(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+    """``key``, ``source`` and ``n_tokens`` of every row.  Tokens measure texts
+    of all languages, also of those written without spaces."""
+    rows = docs.select(F.struct(F.col(key).alias("key"), F.col(source).alias("source")).alias("row"),
+                       F.col(text).alias("text"))
+    return count_tokens(rows, tokenizer_spec(), key="row").select(
+        F.col("row.key").alias(key), F.col("row.source").alias(source), "n_tokens")
+
+
 def find_exponent(shares: DataFrame, repeats: float | None = None, entropy: float | None = None,
                   passes: float | None = 1.0) -> tuple[float, float, float]:
     """Bisect the exponent over ``shares`` (column ``share``, positive, one row
@@ -83,7 +94,7 @@ def plan_mixture(docs: DataFrame, size: Column, key: str = "doc_id", source: str
     plan = plan.withColumn("blocks", F.floor("repeats").cast("int"))
     plan = materialize(plan.withColumn("rest", (F.col("repeats") - F.col("blocks")) * F.col("total")))
 
-    # Words before each stretch of the last permutation, then before each
+    # Tokens before each stretch of the last permutation, then before each
     # document of the stretch in which the budget runs out.
     bits = 63 - (STRETCHES - 1).bit_length()
     due = plan.select(F.col("source").alias("of"), "blocks", "rest")
@@ -136,5 +147,5 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     the largest possible entropy: one row per reading of a document, with its
     position."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    plan = plan_mixture(docs, count_words(F.col("text")), entropy=0.95)
+    plan = plan_mixture(token_sizes(docs), F.col("n_tokens"), entropy=0.95)
     return mix_sources(docs.select("doc_id", "source"), plan)

@@ -44,7 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Raise the weight of small sources by reading their documents up to twice.
     The largest source is read once, so no document is lost."""
-    plan = source_mixing.plan_mixture(docs, source_mixing.count_words(F.col("text")), repeats=2.0, passes=None)
+    plan = source_mixing.plan_mixture(source_mixing.token_sizes(docs), F.col("n_tokens"), repeats=2.0, passes=None)
     return source_mixing.mix_sources(docs, plan, block="_block", position="_position").select(*docs.columns)
 
 
