@@ -122,11 +122,12 @@ def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", ord
                 for part, (h, c) in enumerate(zip(np.split(found, ends), np.split(counts, ends))):
                     yield pa.RecordBatch.from_pydict({
                         "part": pa.array([part], pa.int32()), "chunk": batch.column("chunk").slice(row, 1),
-                        "ngrams": pa.array([h.tobytes()], pa.binary()),
+                        # Sorted hashes lie close together: their distances take less room.
+                        "ngrams": pa.array([_squeeze(np.diff(h, prepend=np.uint64(0)))], pa.binary()),
                         "counts": pa.array([_squeeze(c.astype(np.uint32))], pa.binary())})
 
     def count(table):
-        hashes = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("ngrams")]
+        hashes = [np.cumsum(_expand(x.as_py(), np.uint64), dtype=np.uint64) for x in table.column("ngrams")]
         counts = [_expand(x.as_py(), np.uint32) for x in table.column("counts")]
         _, places = np.unique(np.concatenate(hashes), return_inverse=True)
         totals = np.bincount(places, np.concatenate(counts))[places].astype(np.int64)
@@ -162,5 +163,6 @@ def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", ord
 
 def document_backoff_scores(spark: SparkSession, root: str) -> DataFrame:
     """How predictable every document is given the whole corpus: low means are
-    unusual or garbled text, high ones boilerplate and copies."""
-    return backoff_scores(spark.read.parquet(f"{root}/documents.parquet"))
+    unusual or garbled text, high ones boilerplate and copies.  Sequences of
+    three words count, so common pairs in a senseless order score low."""
+    return backoff_scores(spark.read.parquet(f"{root}/documents.parquet"), order=3)

@@ -140,6 +140,12 @@ def test_backoff_scores_equal_brute_force(spark, monkeypatch):
         assert (got[i].mean_score is None) == (not w)
 
 
+def test_common_pairs_in_an_unseen_order_score_low(spark, tmp_path):
+    docs(spark, ["a b x"] * 5 + ["c b d"] * 5 + ["a b d"]).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.log_score for r in backoff_scores.document_backoff_scores(spark, str(tmp_path)).collect()}
+    assert got[5] - got[10] > 1
+
+
 def test_languages_on_held_out_texts(spark):
     words = {"en": "the of and that with from which their would there", "de": "der die und nicht auch eine werden sich über für",
              "fr": "les des une dans pour qui être avec plus leur", "es": "los las una para que con más como pero sus"}
