@@ -18,13 +18,15 @@ from abode.session import materialize
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without text or
     without a single letter.  The classifier learns from the labelled documents
-    of the corpus; without labels there are no languages to tell apart, and every
-    document that has a letter stays."""
-    judged = language_id.predict(docs, language_id.fit(docs), lang_pred="_lang", score="_score")
-    undetermined = F.col("_lang") == language_id.UNDETERMINED
-    if docs.where("lang is not null").isEmpty():
-        undetermined = ~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return judged.where(~undetermined).select(*docs.columns)
+    of the corpus.  Without labelled texts to learn from
+    there are no languages to tell apart, and every document that has a letter
+    stays."""
+    model = language_id.fit(docs)
+    judged = language_id.predict(docs, model, lang_pred="_lang", score="_score")
+    if model is None:
+        return judged.where(F.col("text").rlike(r"\p{L}")).select(*docs.columns)
+    judged = judged.where(F.col("_lang") != language_id.UNDETERMINED)
+    return judged.select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,3 +30,9 @@ def test_sources_without_spaces_weigh_by_their_tokens(spark, tmp_path):
     assert 0 < mixed["unspaced"] <= 20 <= mixed["spaced"]
     staged = Counter(r.source for r in corpus_pipeline.mix_sources(spark, table, "").collect())
     assert staged["unspaced"] == 20 <= staged["spaced"]
+
+
+def test_labels_without_letters_do_not_empty_the_corpus(spark):
+    rows = [(0, "12 34", "en", "s", 0), (1, "clean words", None, "s", 0), (2, None, None, "s", 0)]
+    kept = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, DDL), "").collect()
+    assert [r.doc_id for r in kept] == [1]
