@@ -18,7 +18,7 @@ from abode.session import materialize
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without text or
     without a single letter.  The classifier learns from the labelled documents
-    of the corpus.  Without labelled texts to learn from
+    of the corpus and labels the others.  Without labelled texts to learn from
     there are no languages to tell apart, and every document that has a letter
     stays."""
     model = language_id.fit(docs)
@@ -26,7 +26,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     if model is None:
         return judged.where(F.col("text").rlike(r"\p{L}")).select(*docs.columns)
     judged = judged.where(F.col("_lang") != language_id.UNDETERMINED)
-    return judged.select(*docs.columns)
+    return judged.withColumn("lang", F.coalesce("lang", "_lang")).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

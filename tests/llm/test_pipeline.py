@@ -32,6 +32,14 @@ def test_sources_without_spaces_weigh_by_their_tokens(spark, tmp_path):
     assert staged["unspaced"] == 20 <= staged["spaced"]
 
 
+def test_missing_languages_are_filled_in(spark):
+    texts = {"en": "the of and that with from which", "de": "der die und nicht auch eine werden"}
+    rows = [(i, texts[c], c, "s", 0) for i, c in enumerate(["en", "de"] * 5)]
+    rows += [(10, texts["de"], None, "s", 0), (11, "12 34", None, "s", 0)]
+    kept = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, DDL), "").collect()
+    assert {r.doc_id: r.lang for r in kept} == {i: c for i, c in enumerate(["en", "de"] * 5)} | {10: "de"}
+
+
 def test_labels_without_letters_do_not_empty_the_corpus(spark):
     rows = [(0, "12 34", "en", "s", 0), (1, "clean words", None, "s", 0), (2, None, None, "s", 0)]
     kept = corpus_pipeline.identify_languages(spark, spark.createDataFrame(rows, DDL), "").collect()
