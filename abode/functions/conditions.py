@@ -64,25 +64,33 @@ def parse_condition(text: object) -> tuple[str, float] | None:
         return None
 
 
-def _compare(value: Column, op: Column | str, bound: Column | float) -> Column:
-    if isinstance(op, str):
-        return {"<=": value <= bound, ">=": value >= bound, "<": value < bound,
-                ">": value > bound, "=": value == bound, "!=": value != bound}[op]
-    # Tested by length and first character, so a pair costs one or two byte
-    # checks rather than several string comparisons.
-    first = F.substring(op, 1, 1)
-    return (F.when(F.length(op) == 1,
-                   F.when(first == "<", value < bound).when(first == ">", value > bound)
-                    .otherwise(value == bound))
-             .when(first == "<", value <= bound).when(first == ">", value >= bound)
-             .otherwise(value != bound))
-
-
-def condition_predicate(value: Column, op: Column, bound: Column) -> Column:
-    """Row filter for a parsed condition held in columns (NULL op: ignored)."""
-    return (F.when(op.isNull(), F.lit(True))
-             .when(value.isNull(), op != "=")
-             .otherwise(_compare(value, op, bound)))
+def _compare(value: Column, op: str, bound: Column) -> Column:
+    return {"<=": value <= bound, ">=": value >= bound, "<": value < bound,
+            ">": value > bound, "=": value == bound, "!=": value != bound}[op]
+
+
+# What each operator lets through: values below its bound, equal to it, above it,
+# and missing ones.
+_BELOW, _EQUAL, _ABOVE, _MISSING = 1, 2, 4, 8
+_PASSED = {"<": _BELOW | _MISSING, "<=": _BELOW | _EQUAL | _MISSING, ">": _ABOVE | _MISSING,
+           ">=": _ABOVE | _EQUAL | _MISSING, "!=": _BELOW | _ABOVE | _MISSING, "=": _EQUAL}
+PASS_ALL = 15
+
+
+def passed_values(op: Column) -> Column:
+    """An operator as a number with one bit for each kind of value it lets
+    through.  An ignored condition (NULL) lets all through."""
+    mask = F.lit(PASS_ALL)
+    for name, passed in _PASSED.items():
+        mask = F.when(op == name, passed).otherwise(mask)
+    return mask
+
+
+def condition_predicate(value: Column, passed: Column, bound: Column) -> Column:
+    """Row filter for a parsed condition held in columns, its operator given by
+    :func:`passed_values`.  One short test, since searches run it for each pair."""
+    kind = F.when(value.isNull(), _MISSING).when(value < bound, _BELOW).when(value == bound, _EQUAL).otherwise(_ABOVE)
+    return passed.bitwiseAND(kind) != 0
 
 
 def literal_condition_predicate(value: Column, text: object) -> Column | None:

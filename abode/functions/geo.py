@@ -88,14 +88,12 @@ def reachable_cells(df: DataFrame, lat: str, lon: str, radius_km: Column | float
     out = out.withColumns({"_bx": F.floor(F.col("_px") / F.col("_side")),
                            "_by": F.floor(F.col("_py") / F.col("_side")),
                            "_bz": F.floor(F.col("_pz") / F.col("_side"))})
-    steps = f"sequence({-reach}, {reach})"
-    offsets = (f"flatten(flatten(transform({steps}, i -> transform({steps}, j -> "
-               f"transform({steps}, k -> named_struct('dx', i, 'dy', j, 'dz', k))))))")
-    gaps = " + ".join(f"pow({_gap_sql(a, 'o.d' + a)}, 2)" for a in "xyz")
-    cells = (f"transform(filter({offsets}, o -> {gaps} <= _reach * _reach), "
-             f"o -> named_struct('cx', _bx + o.dx, 'cy', _by + o.dy, 'cz', _bz + o.dz))")
-    return (out.withColumn("_cell", F.explode(F.expr(cells)))
-               .select(*[c for c in df.columns], "_cell.cx", "_cell.cy", "_cell.cz"))
+    # Constant offsets and a plain filter compile to one loop per row.
+    steps = range(-reach, reach + 1)
+    offsets = ", ".join(f"struct({i}L as dx, {j}L as dy, {k}L as dz)" for i in steps for j in steps for k in steps)
+    gaps = " + ".join(f"pow({_gap_sql(a, '_o.d' + a)}, 2)" for a in "xyz")
+    return (out.withColumn("_o", F.explode(F.expr(f"array({offsets})"))).where(F.expr(f"{gaps} <= _reach * _reach"))
+            .select(*df.columns, *[F.expr(f"_b{a} + _o.d{a} as c{a}") for a in "xyz"]))
 
 
 def latitude_window(lat: float, radius_km: float) -> tuple[float, float]:

@@ -20,19 +20,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from abode.functions.conditions import condition_predicate, literal_condition_predicate
+from abode.functions.conditions import PASS_ALL, condition_predicate, literal_condition_predicate, passed_values
 from abode.functions.geo import haversine_km, latitude_window
 from abode.operators import spatial
+from abode.operators.skew import salted_join
+from abode.operators.terms import criteria_terms, first_step_terms, listing_terms
 from abode.session import materialize
 
 RESULT_LIMIT = 10
+CRITERIA_COLUMNS = ["location", "distance", "price", "age", "size", "labels_to_exclude", "labels_to_include"]
 MATCH_COLUMNS = ["listing_id", "latitude", "longitude", "price", "age", "size", "label"]
 
 # Cube side, in km, of the finest grid level used for per-request radii.
 BASE_CELL_KM = 1.0
-# Largest number of radius-free criteria broadcast to every listing task at
-# once; larger sets are searched in chunks of this size.
-MAX_BROADCAST_CRITERIA = 2000
 
 
 @dataclass(frozen=True)
@@ -140,139 +140,69 @@ def canonical_criteria(criteria: DataFrame) -> DataFrame:
     return with_condition_columns(criteria).withColumn("criteria_id", F.sha2(F.to_json(key), 256)).drop(*parts)
 
 
-def label_frequency(listings: DataFrame) -> DataFrame:
-    """``(key_label, freq)``: listings carrying each exact label."""
-    return (listings.select("listing_id", F.explode(F.array_distinct("label")).alias("key_label"))
-            .where(F.col("key_label").isNotNull())
-            .groupBy("key_label").agg(F.count(F.lit(1)).alias("freq")))
-
-
-def with_label_key(listings: DataFrame) -> DataFrame:
-    """One row per listing and distinct label it carries, as ``key_label``."""
-    return listings.withColumn("key_label", F.explode(F.array_distinct(
-        F.filter(F.col("label"), lambda x: x.isNotNull()))))
-
-
-def prepared_criteria(criteria: DataFrame, listings: DataFrame | None = None) -> DataFrame:
+def prepared_criteria(criteria: DataFrame) -> DataFrame:
     """Distinct criteria with parsed conditions, ready to match listings.
 
     Input columns: criteria_id, location, distance, price, age, size,
-    labels_to_exclude, labels_to_include.  With ``listings`` given, each set
-    with included labels also gets ``key_label``, its label carried by the
-    fewest listings, and ``key_freq``, that number: a match must carry it,
-    so it serves as an extra join key, and a set whose key label no listing
-    carries cannot match at all.
+    labels_to_exclude, labels_to_include.
     """
     from abode.operators.requests import with_condition_columns
-    distinct = criteria.dropDuplicates(["criteria_id"])
-    out = with_condition_columns(distinct)
+    out = with_condition_columns(criteria.dropDuplicates(["criteria_id"]))
     radius_on = (F.size(F.coalesce(F.col("location"), F.array().cast("array<double>"))) == 2) \
         & F.col("distance").isNotNull() & (F.col("distance") != 0)
-    prepared = out.select(
+    return out.select(
         "criteria_id",
         F.when(radius_on, F.col("location")[0]).alias("c_lat"),
         F.when(radius_on, F.col("location")[1]).alias("c_lon"),
         F.when(radius_on, F.col("distance")).alias("radius_km"),
         *[F.col(f"{f}_{p}") for f in ("price", "age", "size") for p in ("op", "bound")],
+        *[passed_values(F.col(f"{f}_op")).alias(f"{f}_passed") for f in ("price", "age", "size")],
         F.filter(_labels(F.col("labels_to_exclude")), lambda x: x.isNotNull()).alias("ex"),
         F.filter(_labels(F.col("labels_to_include")), lambda x: x.isNotNull()).alias("inc"),
     )
-    if listings is None:
-        return prepared
-    wanted = prepared.select("criteria_id", F.explode("inc").alias("key_label"))
-    keys = (wanted.join(label_frequency(listings), "key_label", "left")
-            .withColumn("freq", F.coalesce(F.col("freq"), F.lit(0)))
-            .groupBy("criteria_id")
-            .agg(F.min_by("key_label", F.struct("freq", "key_label")).alias("key_label"),
-                 F.min("freq").alias("key_freq")))
-    return prepared.join(keys, "criteria_id", "left")
+
+
+def _step_predicates() -> dict[str, Column]:
+    """Tests of a criteria/listing pair besides the radius, over a joined row."""
+    label = _labels(F.col("label"))
+    return {**{f: condition_predicate(F.col(f), F.col(f"{f}_passed"), F.col(f"{f}_bound")) for f in ("price", "age", "size")},
+            # Unknown if a label is NULL, which is none of the excluded ones.
+            "exclude": (F.size("ex") == 0) | ~F.coalesce(F.arrays_overlap(label, F.col("ex")), F.lit(False)),
+            "include": (F.size("inc") == 0) | (F.size(F.array_except(F.col("inc"), label)) == 0)}
 
 
 def pair_predicate() -> Column:
-    """Non-spatial part of a criteria/listing match, over a joined row.
+    """Non-spatial part of a criteria/listing match, cheap tests first."""
+    return reduce(lambda a, b: a & b, _step_predicates().values())
 
-    Scalar comparisons come first and the label set tests only run when the
-    criteria name labels, so most pairs are settled without building arrays.
-    """
-    label = _labels(F.col("label"))
-    return (condition_predicate(F.col("price"), F.col("price_op"), F.col("price_bound"))
-            & condition_predicate(F.col("age"), F.col("age_op"), F.col("age_bound"))
-            & condition_predicate(F.col("size"), F.col("size_op"), F.col("size_bound"))
-            & ((F.size("ex") == 0) | (F.size(F.array_intersect(label, F.col("ex"))) == 0))
-            & ((F.size("inc") == 0) | (F.size(F.array_except(F.col("inc"), label)) == 0)))
-
-
-def radius_pairs(listings: DataFrame, prepared: DataFrame, levels: list[int] | None = None,
-                 cells: DataFrame | None = None, hot: DataFrame | None = None) -> DataFrame | None:
-    """Listing rows paired with radius criteria they fully match.
-
-    Criteria with a key label join on it as well as on the grid cell.
-    ``cells``, when given, are the cubes of the criteria in ``prepared``
-    (or of a superset of them, restricted here to ``prepared``)."""
-    parts = []
-    if cells is not None:
-        cells = cells.join(prepared.select("criteria_id"), "criteria_id", "left_semi")
-    plain_cells = None if cells is None else cells.where(F.col("key_label").isNull())
-    keyed_cells = None if cells is None else cells.where(F.col("key_label").isNotNull()
-                                                          & (F.col("key_freq") > 0))
-    plain = prepared.where(F.col("key_label").isNull())
-    near = radius_pairs_any(listings, plain, levels=levels, condition=pair_predicate(), cells=plain_cells,
-                            hot=hot)
-    if near is not None:
-        parts.append(near.drop("key_label"))
-    keyed = prepared.where(F.col("key_label").isNotNull() & (F.col("key_freq") > 0))
-    # Listings are repeated per label and grid level, so first drop the labels
-    # that no criteria are keyed by.
-    labelled = with_label_key(listings).join(keyed.select("key_label").distinct(), "key_label", "left_semi")
-    near = radius_pairs_any(labelled, keyed, ("key_label",), levels=levels,
-                            condition=pair_predicate(), cells=keyed_cells, hot=hot)
-    if near is not None:
-        parts.append(near.drop("key_label"))
-    return reduce(DataFrame.unionByName, parts) if parts else None
-
-
-def open_chunk_count(prepared: DataFrame) -> int:
-    """Chunks needed to broadcast the radius-free criteria without a label key."""
-    n = prepared.where(F.col("radius_km").isNull() & F.col("key_label").isNull()).count()
-    return -(-n // MAX_BROADCAST_CRITERIA)
-
-
-def open_pairs(listings: DataFrame, prepared: DataFrame, chunks: int | None = None) -> list[DataFrame]:
-    """Listing rows paired with every radius-free criteria set they match.
-
-    Sets with a key label join on it.  The rest have no join key, so each
-    listing task tests them all and emits only matches; they are broadcast
-    in chunks of at most ``MAX_BROADCAST_CRITERIA`` rows, so the broadcast
-    never grows with the request volume.
-    """
-    open_criteria = prepared.where(F.col("radius_km").isNull())
-    parts = []
-    keyed = open_criteria.where(F.col("key_label").isNotNull() & (F.col("key_freq") > 0))
-    parts.append(with_label_key(listings).join(keyed, "key_label").where(pair_predicate())
-                 .drop("key_label"))
-    plain = open_criteria.where(F.col("key_label").isNull())
-    if chunks is None:
-        chunks = open_chunk_count(prepared)
-    if chunks == 0:
-        return parts
-    bucketed = plain.withColumn("_chunk", F.pmod(F.xxhash64("criteria_id"), F.lit(chunks)))
-    for i in range(chunks):
-        side = bucketed.where(F.col("_chunk") == i).drop("_chunk", "key_label")
-        parts.append(listings.join(F.broadcast(side), pair_predicate()))
-    return parts
-
-
-def search_pairs(listings: DataFrame, prepared: DataFrame, levels: list[int] | None = None,
-                 chunks: int | None = None, cells: DataFrame | None = None,
-                 hot: DataFrame | None = None) -> DataFrame:
-    """All ``(criteria_id, listing_id)`` matches, before any cap."""
-    cols = ["criteria_id", "listing_id"]
-    parts = []
-    near = radius_pairs(listings, prepared, levels, cells, hot)
-    if near is not None:
-        parts.append(near.select(*cols))
-    parts.extend(p.select(*cols) for p in open_pairs(listings, prepared, chunks))
-    return reduce(DataFrame.unionByName, parts)
+
+def radius_test() -> Column:
+    """Radius part of a criteria/listing match, over a joined row."""
+    distance = haversine_km(F.col("latitude"), F.col("longitude"), F.col("c_lat"), F.col("c_lon"))
+    return F.col("radius_km").isNull() | (distance <= F.col("radius_km"))
+
+
+def radius_levels(prepared: DataFrame) -> list[int]:
+    """Distinct grid levels the radius criteria need (a handful at most)."""
+    return [r[0] for r in prepared.where(F.col("radius_km") > 0)
+            .select(spatial.radius_level(F.col("radius_km"), BASE_CELL_KM)).distinct().collect()]
+
+
+def candidate_pairs(listings: DataFrame, criteria: DataFrame, levels: list[int]) -> DataFrame:
+    """Listing rows paired with the criteria rows that share a term with them
+    (see :mod:`abode.operators.terms`); every match is among them, once."""
+    # A few listings lie in few files, but their pairs are work for all tasks.
+    tasks = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listings = listings.repartition(tasks, "listing_id")
+    return salted_join(listing_terms(listings, BASE_CELL_KM, levels), criteria, ["term"], "listing_id").drop("term")
+
+
+def search_pairs(listings: DataFrame, prepared: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """All ``(criteria_id, listing_id)`` matches, before any cap, with the
+    listings' columns ``keep``."""
+    criteria = materialize(criteria_terms(prepared, listings, BASE_CELL_KM))
+    return (candidate_pairs(listings, criteria, radius_levels(prepared))
+            .where(pair_predicate() & radius_test()).select("criteria_id", "listing_id", *keep))
 
 
 # Fractions of the listing_id order searched in successive passes, and the
@@ -300,22 +230,16 @@ def first_matches_many(listings: DataFrame, prepared: DataFrame,
     cuts = listings.approxQuantile("listing_id", fractions, 0.001) if fractions else []
     # Whole numbers, as listing_id is, so the bounds reach the table scan.
     bounds = sorted({int(c) for c in cuts}) + [None]
-    # Grid levels and broadcast chunks are fixed for the whole search: a
-    # level or chunk left empty by finished criteria costs nothing.
     levels = radius_levels(prepared)
-    chunks = open_chunk_count(prepared)
-    hot = materialize(spatial.hot_cubes(listings, BASE_CELL_KM, levels)) if levels else None
-    if hot is not None and hot.isEmpty():
-        hot = spatial.NO_HOT_CUBES
-    remaining, found, low = prepared, [], None
+    remaining, found, low = materialize(criteria_terms(prepared, listings, BASE_CELL_KM)), [], None
     for high in bounds:
         part = listings
         if low is not None:
             part = part.where(F.col("listing_id") > F.lit(low))
         if high is not None:
             part = part.where(F.col("listing_id") <= F.lit(high))
-        top = materialize(first_per_group(search_pairs(part, remaining, levels, chunks, hot=hot),
-                                          "criteria_id", "listing_id", limit)
+        pairs = candidate_pairs(part, remaining, levels).where(pair_predicate() & radius_test())
+        top = materialize(first_per_group(pairs.select("criteria_id", "listing_id"), "criteria_id", "listing_id", limit)
                           .select("criteria_id", "listing_id"))
         found.append(top)
         low = high
@@ -343,28 +267,65 @@ def search_many(listings: DataFrame, criteria: DataFrame, limit: int = RESULT_LI
     # once, in that order, so a pass skips the files and row groups of others.
     listings = materialize(listings.select(*MATCH_COLUMNS).repartitionByRange("listing_id")
                            .sortWithinPartitions("listing_id"))
-    prepared = materialize(prepared_criteria(keyed, listings))
-    top = first_matches_many(listings, prepared, limit)
-    return (keyed.select(key, "criteria_id").join(top, "criteria_id")
-                 .select(key, "rank", "listing_id"))
+    # Matches are sorted by criteria, so these get a number in place of their long id.
+    prepared = materialize(prepared_criteria(keyed).withColumn("_number", F.monotonically_increasing_id()))
+    top = first_matches_many(listings, prepared.drop("criteria_id").withColumnRenamed("_number", "criteria_id"), limit)
+    numbers = keyed.select(key, "criteria_id").join(prepared.select("criteria_id", "_number"), "criteria_id")
+    return (numbers.drop("criteria_id").join(top.withColumnRenamed("criteria_id", "_number"), "_number")
+            .select(key, "rank", "listing_id"))
 
 
 # ---------------------------------------------------------------------------
-# Search funnel: how many listings survive each step
+# Searches with one criterion less
 # ---------------------------------------------------------------------------
 
-_STEPS = ["price", "age", "size", "exclude", "include"]
+# Tests that each criterion consists of, and their values when it is dropped.
+_DROPPED = {"radius": {"c_lat": None, "c_lon": None, "radius_km": None},
+            **{f: {f"{f}_op": None, f"{f}_bound": None, f"{f}_passed": PASS_ALL} for f in ("price", "age", "size")},
+            "labels_to_exclude": {"ex": []}, "labels_to_include": {"inc": []}}
 
 
-def _step_predicates() -> dict[str, Column]:
-    label = _labels(F.col("label"))
-    return {
-        "price": condition_predicate(F.col("price"), F.col("price_op"), F.col("price_bound")),
-        "age": condition_predicate(F.col("age"), F.col("age_op"), F.col("age_bound")),
-        "size": condition_predicate(F.col("size"), F.col("size_op"), F.col("size_bound")),
-        "exclude": F.size(F.array_intersect(label, F.col("ex"))) == 0,
-        "include": F.size(F.array_except(F.col("inc"), label)) == 0,
-    }
+def relaxed_matches(listings: DataFrame, criteria: DataFrame) -> DataFrame:
+    """``(request_id, criterion, n_matches)``: for every criterion that applies to
+    a request, how many listings meet all others.
+
+    Requests that become the same search without a criterion are counted once,
+    and one without any criteria left is the number of listings.
+    """
+    listings = materialize(listings.select(*MATCH_COLUMNS))
+    keyed = canonical_criteria(criteria)
+    prepared = prepared_criteria(keyed)
+    tests = [c for c in prepared.columns if c != "criteria_id"]
+
+    def without(criterion: str) -> Column:
+        values = {c: _empty_labels() if v == [] else F.lit(v) for c, v in _DROPPED[criterion].items()}
+        return F.struct(F.lit(criterion).alias("criterion"),
+                        *[values[c].cast(prepared.schema[c].dataType).alias(c) if c in values else F.col(c) for c in tests])
+
+    variants = prepared.select("criteria_id", F.explode(F.array(*map(without, _DROPPED))).alias("v")).select("criteria_id", "v.*")
+    order = [F.array_sort(F.array_distinct(c)).alias(c) if c in ("ex", "inc") else F.col(c) for c in tests]
+    variants = materialize(variants.withColumn("search", F.sha2(F.to_json(F.struct(*order)), 256)))
+    limits = F.greatest(*[F.col(c).isNotNull() for c in ("radius_km", "price_op", "age_op", "size_op")], F.size("ex") > 0, F.size("inc") > 0)
+    searches = variants.where(limits).drop("criteria_id", "criterion").withColumnRenamed("search", "criteria_id").dropDuplicates(["criteria_id"])
+    counts = search_pairs(listings, materialize(searches)).groupBy("criteria_id").agg(F.count(F.lit(1)).alias("n"))
+    n = F.when(limits, F.coalesce("n", F.lit(0))).otherwise(F.lit(listings.count()))
+    counted = (variants.join(counts.withColumnRenamed("criteria_id", "search"), "search", "left")
+               .select("criteria_id", "criterion", n.cast("bigint").alias("n_matches")))
+
+    radius_on = (F.size("location") > 0) & (F.col("distance") != 0)
+    applies = {"radius": radius_on, **{f: F.col(f"{f}_op").isNotNull() for f in ("price", "age", "size")},
+               **{c: F.size(c) > 0 for c in ("labels_to_exclude", "labels_to_include")}}
+    from abode.operators.requests import with_condition_columns
+    asked = with_condition_columns(keyed).select("request_id", "criteria_id", F.explode(F.array_compact(F.array(
+        *[F.when(test, F.lit(c)) for c, test in applies.items()]))).alias("criterion"))
+    return asked.join(counted, ["criteria_id", "criterion"]).select("request_id", "criterion", "n_matches")
+
+
+# ---------------------------------------------------------------------------
+# Search funnel: how many listings survive each step
+# ---------------------------------------------------------------------------
+
+_STEPS = ["price", "age", "size", "exclude", "include"]
 
 
 def _step_applies() -> dict[str, Column]:
@@ -390,38 +351,23 @@ def search_funnel(listings: DataFrame, criteria: DataFrame) -> DataFrame:
     n_total = listings.select(F.count(F.lit(1))).scalar()
 
     def cumulative_counts(pairs: DataFrame) -> DataFrame:
-        aggs, running = [], F.lit(True)
-        for step in _STEPS:
-            running = running & preds[step]
-            aggs.append(F.count(F.when(running, F.lit(1))).alias(f"c_{step}"))
-        return pairs.groupBy("criteria_id").agg(F.count(F.lit(1)).alias("c_radius"), *aggs)
-
-    near = radius_pairs_any(listings, prepared)
-    near_counts = cumulative_counts(near) if near is not None else None
+        # How many steps a pair passes before the first that it fails.
+        passed = F.lit(len(_STEPS))
+        for i in reversed(range(len(_STEPS))):
+            passed = F.when(~preds[_STEPS[i]], F.lit(i)).otherwise(passed)
+        return (pairs.groupBy("criteria_id", passed.alias("_passed")).agg(F.count(F.lit(1)).alias("_n")).groupBy("criteria_id")
+                .agg(F.sum("_n").alias("c_radius"),
+                     *[F.sum(F.when(F.col("_passed") > i, F.col("_n"))).alias(f"c_{step}") for i, step in enumerate(_STEPS)]))
 
-    open_criteria = prepared.where(F.col("radius_km").isNull())
     first = F.lit(len(_STEPS))
     for i in reversed(range(len(_STEPS))):
         first = F.when(applies[_STEPS[i]], F.lit(i)).otherwise(first)
-    open_criteria = open_criteria.withColumn("_first", first)
     gate = F.lit(True)
     for i in reversed(range(len(_STEPS))):
         gate = F.when(F.col("_first") == i, preds[_STEPS[i]]).otherwise(gate)
-    n_open = open_criteria.where(F.col("_first") < len(_STEPS)).count()
-    open_counts = None
-    if n_open:
-        chunks = max(1, -(-n_open // MAX_BROADCAST_CRITERIA))
-        parts = []
-        filtered = open_criteria.where(F.col("_first") < len(_STEPS)).withColumn(
-            "_chunk", F.pmod(F.xxhash64("criteria_id"), F.lit(chunks)))
-        for i in range(chunks):
-            side = filtered.where(F.col("_chunk") == i).drop("_chunk")
-            parts.append(listings.join(F.broadcast(side), gate))
-        open_counts = cumulative_counts(reduce(DataFrame.unionByName, parts))
-
-    counted = [c for c in (near_counts, open_counts) if c is not None]
-    counts = reduce(DataFrame.unionByName, counted) if counted else spark.createDataFrame(
-        [], "criteria_id string, c_radius bigint, " + ", ".join(f"c_{s} bigint" for s in _STEPS))
+    counted = prepared.withColumn("_first", first).where(F.col("radius_km").isNotNull() | (F.col("_first") < len(_STEPS)))
+    pairs = candidate_pairs(listings, materialize(first_step_terms(counted, BASE_CELL_KM)), radius_levels(prepared))
+    counts = cumulative_counts(pairs.where(F.when(F.col("radius_km").isNull(), gate).otherwise(radius_test())))
     joined = prepared.select("criteria_id", "radius_km", "price_op", "age_op", "size_op", "ex", "inc") \
         .withColumn("_first", first).join(counts, "criteria_id", "left")
     is_open = F.col("radius_km").isNull()
@@ -433,26 +379,3 @@ def search_funnel(listings: DataFrame, criteria: DataFrame) -> DataFrame:
         out_cols.append(val.cast("bigint").alias(f"n_{step}"))
     per_criteria = joined.select("criteria_id", *out_cols)
     return keyed.select("request_id", "criteria_id").join(per_criteria, "criteria_id").drop("criteria_id")
-
-
-def radius_levels(prepared: DataFrame) -> list[int]:
-    """Distinct grid levels the radius criteria need (a handful at most)."""
-    return [r[0] for r in prepared.where(F.col("radius_km") > 0)
-            .select(spatial.radius_level(F.col("radius_km"), BASE_CELL_KM)).distinct().collect()]
-
-
-def radius_pairs_any(listings: DataFrame, prepared: DataFrame, extra_keys: tuple[str, ...] = (),
-                     levels: list[int] | None = None, condition: Column | None = None,
-                     cells: DataFrame | None = None, hot: DataFrame | None = None) -> DataFrame | None:
-    """Listing rows paired with radius criteria whose circle holds them and
-    that meet ``condition`` (tested before the distance).  ``cells`` may
-    hold the criteria's grid cubes computed once for repeated searches."""
-    centers = prepared.where(F.col("radius_km") > 0)
-    if levels is None:
-        levels = radius_levels(prepared)
-    if not levels:
-        return None
-    pairs = spatial.candidates_within_radii(listings, centers, BASE_CELL_KM, levels, extra_keys, cells, hot)
-    dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("c_lat"), F.col("c_lon"))
-    test = dist <= F.col("radius_km")
-    return pairs.where(test if condition is None else condition & test)

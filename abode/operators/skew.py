@@ -1,11 +1,11 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
-
-A hash or sort-merge join sends every row of a key to one task; if a
-building complex puts a third of all listings under one grid cube or one
-position, that task does a third of the work.  ``salted_join`` finds such
-keys with a partial aggregation, spreads the big side's rows of each hot
-key over ``salts`` buckets, and copies the small side's rows of that key to
-every bucket.  Cold keys join as usual, with salt 0 on both sides.
+"""Joins that stay balanced when one key holds a large share of the work.
+
+A hash or sort-merge join sends every row of a key to one task.  If a building
+complex puts a third of all listings under one grid cube or one position, that
+task does a third of the work, and far more if many searches are centered there
+too.  ``salted_join`` finds such keys from counts of both sides, spreads the big
+side's rows of each over buckets, and copies the small side's rows of that key to
+every bucket.  All other keys join as usual.
 """
 
 from __future__ import annotations
@@ -15,35 +15,39 @@ from pyspark.sql import functions as F
 
 from abode.session import materialize
 
-# A key with more rows than this is hot: its rows are spread over as many
-# buckets as keep each below this number.
+# Rows and pairs of rows that one task may take for a key.
 ROWS_PER_BUCKET = 200_000
+PAIRS_PER_BUCKET = 50_000_000
 
 
-def hot_keys(big: DataFrame, keys: list[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Keys with more than ``rows_per_bucket`` rows in ``big``, and ``_salts``,
-    the number of buckets each is spread over."""
-    salts = F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("int")
-    return (big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1))
+def hot_keys(big: DataFrame, keys: list[str], small: DataFrame | None = None,
+             rows_per_bucket: int | None = None, pairs_per_bucket: int | None = None) -> DataFrame:
+    """Keys with more than ``rows_per_bucket`` rows in ``big`` or, with ``small``
+    given, more than ``pairs_per_bucket`` pairs, and ``_salts``, the number of
+    buckets each is spread over."""
+    buckets = F.col("_n") / F.lit(rows_per_bucket or ROWS_PER_BUCKET)
+    sizes = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    if small is not None:
+        sizes = sizes.join(small.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m")), keys)
+        buckets = F.greatest(buckets, F.least("_n", F.col("_n") * F.col("_m") / F.lit(pairs_per_bucket or PAIRS_PER_BUCKET)))
+    return sizes.select(*keys, F.ceil(buckets).cast("int").alias("_salts")).where(F.col("_salts") > 1)
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], spread_by: str,
-                rows_per_bucket: int = ROWS_PER_BUCKET, hot: DataFrame | None = None) -> DataFrame:
+                hot: DataFrame | None = None) -> DataFrame:
     """Inner join of ``big`` and ``small`` on ``keys`` with hot keys salted.
 
     ``spread_by`` is a column of ``big`` whose hash picks the bucket (a
     row id works well).  ``hot`` may be a table from :func:`hot_keys`
-    computed once for repeated joins, keyed by some of ``keys``.  The result
-    has the columns of both sides, keys once, like ``big.join(small, keys)``.
+    computed before.  The result has the columns of both sides, keys once, like
+    ``big.join(small, keys)``.
     """
     if hot is None:
-        hot = materialize(hot_keys(big, keys, rows_per_bucket))
+        hot = materialize(hot_keys(big, keys, small))
     # Without a hot key the join is an ordinary equi-join.
     if hot.isEmpty():
         return big.join(small, keys)
-    on = [k for k in hot.columns if k != "_salts"]
     n = F.coalesce(F.col("_salts"), F.lit(1))
-    b = big.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(F.col(spread_by)), n))
-    s = small.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n - 1)))
+    b = big.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(F.col(spread_by)), n))
+    s = small.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n - 1)))
     return b.drop("_salts").join(s.drop("_salts"), [*keys, "_salt"]).drop("_salt")

@@ -9,7 +9,7 @@ from abode.operators import amenities as A
 from abode.operators import replies as RP
 from abode.operators import search as S
 from abode.operators import snapshot as SN
-from abode.operators.inference import GenerationSettings, infer
+from abode.operators.inference import GenerationSettings, as_model_calls, infer
 from abode.plans import amenity_jobs, request_jobs
 from abode.session import materialize, work_dir
 from abode.sources import tables as T
@@ -38,9 +38,7 @@ def answer_with_model(spark: SparkSession, root: str, model_factory,
     """
     requests = T.chat_requests(spark, root)
     answers = materialize(infer(request_jobs.criteria_prompts(spark, root), model_factory, settings))
-    calls = answers.select("request_id", F.lit(1).alias("attempt"), F.current_timestamp().alias("called_at"),
-                           F.when(F.col("succeeded"), 200).otherwise(500).alias("http_status"), "model_text")
-    replies = materialize(answer_requests(requests, calls, T.distinct_listings(spark, root)))
+    replies = materialize(answer_requests(requests, as_model_calls(answers), T.distinct_listings(spark, root)))
     RP.write_reply_records(replies, work_dir(spark, "model_reply_records"))
     return replies
 
@@ -138,3 +136,35 @@ def radius_widening_search(spark: SparkSession, root: str) -> DataFrame:
         F.when(k.isNotNull(), F.col("distance") * F.pow(F.lit(2.0), k)).alias("radius_km"),
         F.coalesce(F.array_size("b.r"), F.lit(0)).cast("int").alias("n_results"),
         F.coalesce(F.col("b.r.listing_id"), F.array().cast("array<bigint>")).alias("listing_ids"))
+
+
+def relaxation_advice(spark: SparkSession, root: str) -> DataFrame:
+    """For every search that found nothing, the listings that would match if one
+    of its criteria were dropped."""
+    listings = T.distinct_listings(spark, root)
+    decoded = request_jobs.decoded_criteria(spark, root)
+    found = S.search_many(listings, decoded).select("request_id").distinct()
+    return S.relaxed_matches(listings, materialize(decoded.join(found, "request_id", "left_anti")))
+
+
+def search_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Per client session, the listings that match its latest search only since
+    the change feed was applied.
+
+    Only listings with a change are searched, as they were and as they are."""
+    latest = (request_jobs.decoded_criteria(spark, root)
+              .join(T.chat_requests(spark, root).select("request_id", "session_id", "received_at"), "request_id")
+              .where(F.col("session_id").isNotNull())
+              .groupBy("session_id").agg(F.max_by(F.struct("request_id", *S.CRITERIA_COLUMNS), F.struct("received_at", "request_id")).alias("c"))
+              .select("session_id", "c.*"))
+    keyed = materialize(S.canonical_criteria(latest))
+    now = materialize(SN.winning_updates(T.listing_updates(spark, root)).where("op_norm = 'upsert'").select(*S.MATCH_COLUMNS))
+    before = T.distinct_listings(spark, root).select(*S.MATCH_COLUMNS).join(now.select("listing_id"), "listing_id", "left_semi")
+    versions = materialize(now.withColumn("is_new", F.lit(True)).unionByName(before.withColumn("is_new", F.lit(False))))
+    matches = S.search_pairs(versions, materialize(S.prepared_criteria(keyed)), keep=("is_new",))
+    new = materialize(matches.groupBy("criteria_id", "listing_id").agg(F.min("is_new").alias("only_new")).where("only_new"))
+    shown = (S.first_per_group(new, "criteria_id", "listing_id").groupBy("criteria_id")
+             .agg(F.array_sort(F.collect_list("listing_id")).alias("listing_ids")))
+    counts = new.groupBy("criteria_id").agg(F.count(F.lit(1)).alias("n_new"))
+    return (keyed.select("session_id", "request_id", "criteria_id").join(counts.join(shown, "criteria_id"), "criteria_id")
+            .select("session_id", "request_id", "n_new", "listing_ids"))

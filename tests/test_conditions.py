@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from abode.functions.conditions import condition_predicate, parse_condition, with_condition_parts
+from abode.functions.conditions import condition_predicate, parse_condition, passed_values, with_condition_parts
 
 # (condition, value, kept?)
 CASES = [
@@ -29,7 +29,7 @@ def test_conditions_match_the_rules(spark):
     rows = [(i, c, v) for i, (c, v, _) in enumerate(CASES)]
     df = spark.createDataFrame(rows, "i INT, cond STRING, v DOUBLE")
     parsed = with_condition_parts(df, "cond", "c")
-    kept = parsed.select("i", condition_predicate(F.col("v"), F.col("c_op"), F.col("c_bound")).alias("k"))
+    kept = parsed.select("i", condition_predicate(F.col("v"), passed_values(F.col("c_op")), F.col("c_bound")).alias("k"))
     got = {r.i: r.k for r in kept.collect()}
     for i, (cond, value, want) in enumerate(CASES):
         assert got[i] == want, (cond, value)

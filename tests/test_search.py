@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from abode.functions.geo import haversine_km, haversine_py
 from abode.operators import search as S
+from abode.operators import skew
 from tests.conftest import listing, listings_df
 
 LABEL_CASES = [
@@ -68,7 +69,7 @@ CRITERIA_DDL = ("request_id BIGINT, location ARRAY<DOUBLE>, distance DOUBLE, pri
                 "size STRING, labels_to_exclude ARRAY<STRING>, labels_to_include ARRAY<STRING>")
 
 
-def test_batch_search_equals_brute_force(spark):
+def test_batch_search_equals_brute_force(spark, monkeypatch):
     rows = []
     for i in range(1, 241):
         lat = 25.0 + (i * 37 % 100) / 2000.0
@@ -94,10 +95,34 @@ def test_batch_search_equals_brute_force(spark):
     ], CRITERIA_DDL)
     got = sorted(tuple(r) for r in S.search_many(listings, criteria).collect())
     assert got == _brute_force(spark, listings, criteria)
+    # Several passes over the listings, with every join salted, find the same.
+    monkeypatch.setattr(S, "PASS_MIN_LISTINGS", 1)
+    monkeypatch.setattr(S, "PASS_FRACTIONS", (1 / 20, 1 / 5, 1 / 2))
+    monkeypatch.setattr(skew, "PAIRS_PER_BUCKET", 20)
+    assert sorted(tuple(r) for r in S.search_many(listings, criteria).collect()) == got
     assert {r[0] for r in got} >= {1, 2, 3, 4, 5, 9, 10}
     assert not [r for r in got if r[0] in (6, 8)]
 
 
+def test_conditions_meet_values_on_ranges(spark):
+    """Criteria without a radius, every operator, and values at the edges."""
+    values = [None, -1.0, 0.0, 0.5, 1.0, 7.0, 7.5, 1e3, 24e6, 24000001.0, 1e300, float("inf")]
+    listings = listings_df(spark, [listing(i, price=v, age=values[-i], size=values[i % 5]) for i, v in enumerate(values)])
+    conditions = [f"{f} {op} {bound}" for f in ("price", "age", "size") for op in ("<", "<=", ">", ">=", "=", "!=")
+                  for bound in ("0", "0.5", "7", "24000000", "9" * 60)]
+    rows = [(i, None, None, *[c if c.startswith(f) else None for f in ("price", "age", "size")], None, None)
+            for i, c in enumerate(conditions)]
+    rows += [(900, None, None, "price >= 1", "age <= 7", "size != 0", ["temple"], None), (901, None, None, None, None, None, ["park"], None)]
+    criteria = spark.createDataFrame(rows, CRITERIA_DDL)
+    found = S.search_many(listings, criteria)
+    assert sorted(tuple(r) for r in found.collect()) == _brute_force(spark, listings, criteria)
+    assert "NestedLoop" not in found._jdf.queryExecution().toString()
+    pairs = S.search_pairs(listings, S.prepared_criteria(S.canonical_criteria(criteria)))
+    plan = pairs._jdf.queryExecution().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    assert pairs.count() == pairs.distinct().count() > 0
+
+
 def test_first_matches_is_ranked_and_capped(spark):
     listings = listings_df(spark, [listing(i, price=float(i)) for i in range(30, 0, -1)])
     got = [tuple(r) for r in S.first_matches(listings, S.Criteria(price="price > 5")).collect()]
@@ -124,12 +149,14 @@ def test_funnel_counts_are_monotone_and_match_search(spark):
                                      if haversine_py(25.0, 121.5, 25.0 + i / 1000, 121.5) <= 3.0)
 
 
-def test_salted_join_equals_plain_join(spark):
-    from abode.operators.skew import hot_keys, salted_join
+def test_salted_join_equals_plain_join(spark, monkeypatch):
     big = spark.createDataFrame([(i, 0 if i < 600 else i % 50) for i in range(1000)], "id BIGINT, k INT")
-    small = spark.createDataFrame([(k, f"v{k}") for k in range(0, 50, 2)] + [(0, "extra")], "k INT, v STRING")
-    assert [(r.k, r._salts) for r in hot_keys(big, ["k"], rows_per_bucket=100).collect()] == [(0, 7)]
-    got = sorted(tuple(r) for r in salted_join(big, small, ["k"], "id", rows_per_bucket=100)
-                 .select("id", "k", "v").collect())
+    small = spark.createDataFrame([(k, f"v{k}") for k in range(0, 50, 2)] + [(0, "extra")] + [(2, f"w{i}") for i in range(99)], "k INT, v STRING")
     want = sorted(tuple(r) for r in big.join(small, "k").select("id", "k", "v").collect())
+    monkeypatch.setattr(skew, "ROWS_PER_BUCKET", 100)
+    assert [(r.k, r._salts) for r in skew.hot_keys(big, ["k"]).collect()] == [(0, 7)]
+    # Few listings of a key count as much if many searches want it.
+    monkeypatch.setattr(skew, "PAIRS_PER_BUCKET", 300)
+    assert {r.k: r._salts for r in skew.hot_keys(big, ["k"], small).collect()} == {0: 7, 2: 3}
+    got = sorted(tuple(r) for r in skew.salted_join(big, small, ["k"], "id").select("id", "k", "v").collect())
     assert got == want
