@@ -41,9 +41,15 @@ def price_in_wan(price: Column) -> Column:
 
 def number_text(value: Column) -> Column:
     """A number in its shortest decimal form, never with an exponent: 30.0
-    gives '30', 0.0005 gives '0.0005'.  Values of 1e20 and more, and digits
-    beyond the 17th decimal, are left as Spark writes them."""
+    gives '30', 5.0E-4 gives '0.0005', 1.0E20 gives a 1 with 20 zeros."""
+    # Spark writes the fewest digits that identify the number; where it adds an
+    # exponent, the point is moved by that many places.
     text = value.cast("string")
-    plain = F.when(text.contains("E") & (F.abs(value) < F.lit(1e20)), text.try_cast("decimal(38,17)").cast("string"))
-    written = F.coalesce(plain, text)
-    return F.when(written.contains("."), F.regexp_replace(written, r"\.?0+$", "")).otherwise(written)
+    part = [F.regexp_extract(text, r"^(-?)(\d+)\.(\d+)E(-?\d+)$", i) for i in range(1, 5)]
+    digits, places = F.concat(part[1], F.regexp_replace(part[2], "0+$", "")), part[3].try_cast("int")
+    after = F.length(digits) - 1
+    moved = (F.when(places < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -places - 1), digits))
+             .when(places >= after, F.rpad(digits, places + 1, "0"))
+             .otherwise(F.concat(F.substring(digits, F.lit(1), places + 1), F.lit("."), F.substring(digits, places + 2, after))))
+    plain = F.when(text.contains("."), F.regexp_replace(text, r"\.?0+$", "")).otherwise(text)
+    return F.when(text.contains("E"), F.concat(part[0], moved)).otherwise(plain)

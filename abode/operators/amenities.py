@@ -15,9 +15,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from abode.functions.geo import haversine_km
+from abode.functions.geo import cell_of, haversine_km
 from abode.operators import spatial
 from abode.operators.skew import salted_join
+from abode.session import materialize
 from abode.sources.tables import empty_map
 
 AMENITY_RADIUS_KM = 1.0
@@ -274,6 +275,35 @@ def explain_scores(scores: DataFrame) -> DataFrame:
     return scores.select("listing_id", "score", reasons.alias("reasons"), summary.alias("summary"))
 
 
+# ---------------------------------------------------------------------------
+# How well the map around each listing is known
+# ---------------------------------------------------------------------------
+
+def map_coverage(listings: DataFrame, exports: DataFrame) -> DataFrame:
+    """``(listing_id, n_exports, last_fetched_at)``: usable exports whose circle
+    holds the listing, and when the latest of them was fetched.
+
+    Circles meet positions on grid cubes.  Exports are counted per distinct
+    position, so a crowded address is looked up once."""
+    points = listing_points(listings)
+    usable = exports.join(export_failures(exports).select("export_id"), "export_id", "left_anti")
+    circles = usable.select("fetched_at", F.col("center_lat").alias("c_lat"), F.col("center_lon").alias("c_lon"),
+                            (F.col("radius_m") / 1000).alias("radius_km")).where("radius_km >= 0")
+    # A radius of 0 still covers its own center.
+    cells = materialize(spatial.center_cells(circles.withColumn("radius_km", F.greatest("radius_km", F.lit(1e-9))), 1.0))
+    levels = [r[0] for r in cells.select("_level").distinct().collect()]
+    if not levels:
+        return listings.select("listing_id", F.lit(0).cast("bigint").alias("n_exports"), F.lit(None).cast("timestamp").alias("last_fetched_at")).distinct()
+    at = [cell_of(points.select("lat", "lon").distinct(), "lat", "lon", 2.0 ** level).withColumn("_level", F.lit(level)) for level in levels]
+    pairs = salted_join(reduce(DataFrame.unionByName, at), cells, ["_level", "cx", "cy", "cz"], "lat")
+    near = haversine_km(F.col("lat"), F.col("lon"), F.col("c_lat"), F.col("c_lon")) <= F.col("radius_km")
+    per_point = (pairs.where(near).groupBy("lat", "lon")
+                 .agg(F.count(F.lit(1)).alias("n_exports"), F.max("fetched_at").alias("last_fetched_at")))
+    covered = salted_join(points, per_point, ["lat", "lon"], "listing_id").select("listing_id", "n_exports", "last_fetched_at")
+    return (listings.select("listing_id").distinct().join(covered, "listing_id", "left")
+            .select("listing_id", F.coalesce("n_exports", F.lit(0)).cast("bigint").alias("n_exports"), "last_fetched_at"))
+
+
 # ---------------------------------------------------------------------------
 # Nearest station at any range
 # ---------------------------------------------------------------------------
@@ -292,7 +322,6 @@ def nearest_stations(listings: DataFrame, classified: DataFrame) -> DataFrame:
     nearest one is then among those found.  Only positions far from every
     station of a class reach the last, whole-sphere radius.
     """
-    from abode.session import materialize
     points = listing_points(listings)
     stations = materialize(classified.where(F.col("station_type").isNotNull())
                            .select("poi_id", "lat", "lon", "station_type"))

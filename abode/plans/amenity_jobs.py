@@ -130,6 +130,11 @@ def export_failure_report(spark: SparkSession, root: str) -> DataFrame:
     return A.export_failures(T.map_exports(spark, root))
 
 
+def listing_map_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how recently the map around each listing was fetched."""
+    return A.map_coverage(T.listings(spark, root), T.map_exports(spark, root))
+
+
 def poi_version_changes(spark: SparkSession, root: str) -> DataFrame:
     return A.tag_versions(T.map_exports(spark, root))
 
@@ -343,3 +348,11 @@ FROM (SELECT e.id AS poi_id, fetched_at,
       WHERE e.type = 'node' AND e.lat IS NOT NULL AND e.lon IS NOT NULL) t
 GROUP BY poi_id HAVING count(DISTINCT tk) >= 2
 """
+
+LISTING_MAP_COVERAGE_SQL = f"""
+SELECT l.listing_id, count(x.export_id) AS n_exports, max(x.fetched_at) AS last_fetched_at
+FROM (SELECT DISTINCT listing_id, latitude, longitude FROM listings) l
+LEFT JOIN (SELECT * FROM map_exports WHERE http_status = 200 AND len(elements) > 0) x
+  ON {haversine_sql('l.latitude', 'l.longitude', 'x.center_lat', 'x.center_lon')} <= x.radius_m / 1000
+GROUP BY l.listing_id
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from abode.operators import requests as R
@@ -128,6 +128,23 @@ def distinct_sessions_daily_approx(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.approx_count_distinct("session_id", 0.01).alias("n_sessions")))
 
 
+def request_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds from receiving to logging a request, per UTC day of receipt.
+
+    Percentiles are latencies that occur: the smallest that so many requests
+    don't exceed.  They are taken from counts of equal latencies."""
+    micros = F.unix_micros("logged_at") - F.unix_micros("received_at")
+    counts = (T.chat_requests(spark, root).groupBy(utc_day(F.col("received_at")).alias("day"), micros.alias("micros"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    upto = F.sum("n").over(Window.partitionBy("day").orderBy("micros"))
+    ranked = counts.withColumns({"upto": upto, "all": F.sum("n").over(Window.partitionBy("day"))})
+
+    def percentile(percent: int) -> F.Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("all") * percent, F.col("micros"))) / 1e6
+    return ranked.groupBy("day").agg(F.max("all").alias("n_requests"), percentile(50).alias("p50_seconds"),
+                                     percentile(95).alias("p95_seconds"), (F.max("micros") / 1e6).alias("max_seconds"))
+
+
 def criteria_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Distinct search criteria and how many decoded requests share each."""
     def label_set(name: str) -> F.Column:
@@ -200,3 +217,11 @@ MODEL_RETRY_STATS_SQL = f"""
 SELECT attempts, count(*) AS n_requests, count(*) FILTER (WHERE succeeded) AS n_succeeded
 FROM ({MODEL_ATTEMPT_SELECT_SQL}) a GROUP BY attempts
 """
+
+REQUEST_LATENCY_SQL = """
+SELECT day, count(*) AS n_requests, quantile_disc(micros, 0.5) / 1e6 AS p50_seconds,
+       quantile_disc(micros, 0.95) / 1e6 AS p95_seconds, max(micros) / 1e6 AS max_seconds
+FROM (SELECT DISTINCT request_id, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day,
+             epoch_us(logged_at) - epoch_us(received_at) AS micros FROM chat_requests) r
+GROUP BY day
+"""

@@ -25,7 +25,8 @@ WITH_SQL = [
     (SJ.labels_include, SJ.LABELS_INCLUDE_SQL), (SJ.listing_search, SJ.LISTING_SEARCH_SQL),
     (SJ.first_n, SJ.FIRST_N_SQL),
     (QJ.model_attempt_select, QJ.MODEL_ATTEMPT_SELECT_SQL), (QJ.json_block_extract, QJ.JSON_BLOCK_EXTRACT_SQL),
-    (QJ.model_retry_stats, QJ.MODEL_RETRY_STATS_SQL),
+    (QJ.model_retry_stats, QJ.MODEL_RETRY_STATS_SQL), (QJ.request_latency, QJ.REQUEST_LATENCY_SQL),
+    (NJ.listing_history, NJ.LISTING_HISTORY_SQL), (AJ.listing_map_coverage, AJ.LISTING_MAP_COVERAGE_SQL),
     (AJ.map_export_ingest, AJ.MAP_EXPORT_INGEST_SQL), (AJ.poi_json_scan, AJ.POI_JSON_SCAN_SQL),
     (AJ.amenity_select, AJ.AMENITY_SELECT_SQL), (AJ.station_select, AJ.STATION_SELECT_SQL),
     (AJ.poi_union, AJ.POI_UNION_SQL), (AJ.station_classify, AJ.STATION_CLASSIFY_SQL),
@@ -140,3 +141,16 @@ def test_approx_distinct_within_error(spark, sf001):
     approx = {r.day: r.n_messages for r in QJ.distinct_messages_approx(spark, sf001).collect()}
     assert set(exact) == set(approx)
     assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+def test_conditions_and_daily_statuses(spark, sf001):
+    criteria = QJ.criteria_decode(spark, sf001).where("status = 'decoded'").collect()
+    from abode.functions.conditions import parse_condition
+    want = [(r.request_id, f, r[f], parse_condition(r[f]) is not None, *(parse_condition(r[f]) or (None, None)))
+            for r in criteria for f in ("price", "age", "size") if r[f] is not None]
+    assert rows(QJ.condition_normalize(spark, sf001).collect()) == rows(want) != []
+    replies = {r.request_id: r.status for r in CJ.reply_assembly(spark, sf001).select("request_id", "status").collect()}
+    logged = duck("SELECT DISTINCT request_id, CAST(received_at AT TIME ZONE 'UTC' AS DATE) FROM chat_requests", sf001)
+    from collections import Counter
+    days = Counter((day, replies[request]) for request, day in logged)
+    assert rows(CJ.request_status_daily(spark, sf001).collect()) == rows((*key, n) for key, n in days.items())
