@@ -10,13 +10,14 @@ the first documents that fit the rest of its budget.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import log
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from abode.llm.pretokens import tokenizer_spec
-from abode.llm.token_counts import count_tokens
+from abode.llm.training_order import encoder, rank_file, token_ids
 from abode.session import materialize
 
 STEPS = 16
@@ -31,12 +32,22 @@ def count_words(text: Column) -> Column:
 
 
 def token_sizes(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """``key``, ``source`` and ``n_tokens`` of every row.  Tokens measure texts
-    of all languages, also of those written without spaces."""
-    rows = docs.select(F.struct(F.col(key).alias("key"), F.col(source).alias("source")).alias("row"),
-                       F.col(text).alias("text"))
-    return count_tokens(rows, tokenizer_spec(), key="row").select(
-        F.col("row.key").alias(key), F.col("row.source").alias(source), "n_tokens")
+    """``key``, ``source`` and ``n_tokens`` of every row, in one pass over the
+    texts.  Tokens of a byte-level vocabulary measure texts of all languages,
+    also of those written without spaces.  Null and empty texts have none."""
+    rows = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), F.col(text).alias("text"))
+    ranks = rank_file()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tool = encoder(ranks)
+        for batch in batches:
+            sizes = [len(token_ids(tool, text.as_py() or "")) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("source"), pa.array(sizes, pa.int64())],
+                                             ["key", "source", "n_tokens"])
+
+    kinds = [rows.schema[c].dataType.simpleString() for c in ("key", "source")]
+    sizes = rows.mapInArrow(count, f"key {kinds[0]}, source {kinds[1]}, n_tokens long")
+    return materialize(sizes.toDF(key, source, "n_tokens"))
 
 
 def find_exponent(shares: DataFrame, repeats: float | None = None, entropy: float | None = None,
@@ -131,15 +142,15 @@ def mix_sources(docs: DataFrame, plan: DataFrame, key: str = "doc_id", source: s
     one word; rows with equal keys share a place, so they are read or left out
     together.  Columns named like the two new ones are replaced.
     """
-    plan = plan.select(F.col("source").alias("_source"), F.col("repeats").alias("_repeats"),
-                       F.col("blocks").alias("_blocks"), F.col("cut").alias("_cut"))
-    kept = [F.col(c) for c in docs.columns if c not in (block, position)]
-    last = place(F.lit(seed), F.col("_blocks"), F.col(key)) <= F.col("_cut")
-    n = F.col("_blocks") + F.coalesce(last.cast("int"), F.lit(0))
-    read = (docs.join(plan, F.col(source).eqNullSafe(F.col("_source"))).where(n > 0)
-            .select(*kept, "_repeats", F.explode(F.sequence(F.lit(0), n - 1)).alias("_block")))
-    at = place(F.lit(seed), F.col("_block"), F.col(key)) / F.lit(2.0 ** 63)
-    return read.select(*kept, F.col("_block").alias(block), ((F.col("_block") + at) / F.col("_repeats")).alias(position))
+    # The rows travel as one column, so none of theirs can clash with the plan's.
+    rows = docs.select(F.struct(*[c for c in docs.columns if c not in (block, position)]).alias("row"),
+                       F.col(key).alias("key"), F.col(source).alias("of"))
+    last = place(F.lit(seed), F.col("blocks"), F.col("key")) <= F.col("cut")
+    n = F.col("blocks") + F.coalesce(last.cast("int"), F.lit(0))
+    read = (rows.join(plan, F.col("of").eqNullSafe(F.col("source"))).where(n > 0)
+            .select("row", "key", "repeats", F.explode(F.sequence(F.lit(0), n - 1)).alias("block")))
+    at = place(F.lit(seed), F.col("block"), F.col("key")) / F.lit(2.0 ** 63)
+    return read.select("row.*", F.col("block").alias(block), ((F.col("block") + at) / F.col("repeats")).alias(position))
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -166,7 +166,7 @@ def test_languages_on_held_out_texts(spark):
 def test_mixture_meets_its_weights(spark):
     sizes = {"big": 700, "middle": 200, "small": 90, None: 10}
     rows = [(i, "w " * 5, None, s, 0) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
-    table = spark.createDataFrame(rows, DDL).withColumn("block", F.lit("clash"))
+    table = spark.createDataFrame(rows, DDL).withColumns({c: F.lit("clash") for c in ("block", "_source", "of", "cut")})
     plan = source_mixing.plan_mixture(table, source_mixing.count_words(F.col("text")), repeats=3.0)
     got = Counter(r.source for r in source_mixing.mix_sources(table, plan).collect())
     weights = {r.source: r.weight for r in plan.collect()}
