@@ -35,7 +35,7 @@ from abode.session import materialize
 # on a list still have to be compared.
 LIST_COST = 8
 # Width ratio of the size ranges that share one way of splitting into blocks.
-RANGE = 1.25
+RANGE = 1.6
 SKETCH_WORDS = 4
 # With so many blocks and a similarity of at least 80%, two linked sets agree
 # only on blocks that both leave empty with a chance below 1e-18, about that of
@@ -271,6 +271,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = materialize(_sets(docs, n, percent))
 
     lists = rows.where(F.col("signatures").isNotNull()).select("set", F.explode("signatures").alias("sig"))
+    # Dealt once, for both the lists' ends and their members.
+    lists = lists.repartition("sig")
     # Lists of one set link nothing.  Of the others, the smallest set is
     # compared with each first, which settles whole groups of near copies.
     firsts = (lists.groupBy("sig").agg(F.min("set").alias("first"), F.max("set").alias("last"))
