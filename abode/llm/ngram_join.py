@@ -288,17 +288,25 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     first_links = materialize(_linked(pairs, contents, percent))
     groups = components(first_links)
 
-    # What is left are sets on one list that are not yet in one group.
-    placed = shared.join(groups, shared.set == groups.node, "left").select(
-        "sig", "set", F.coalesce("root", "set").alias("root"))
-    open_lists = (placed.groupBy("sig").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                  .where("low < high").select("sig"))
-    placed = materialize(placed.join(open_lists, "sig").join(sketches, "set"))
-    a, b = placed.alias("x"), placed.alias("y")
-    pairs = (a.join(b, (F.col("x.sig") == F.col("y.sig")) & (F.col("x.root") < F.col("y.root"))
-                    & _may_link("x", "y", percent))
-             .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct())
-    groups = components(first_links.union(_linked(pairs, contents, percent)))
+    # What is left are sets on one list that are not yet in one group.  Comparing
+    # one set of each group first joins most of these groups, which leaves few
+    # sets to compare in full.
+    links = first_links
+    for whole in (False, True):
+        placed = shared.join(groups, shared.set == groups.node, "left").select(
+            "sig", "set", F.coalesce("root", "set").alias("root"))
+        open_lists = (placed.groupBy("sig").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                      .where("low < high").select("sig"))
+        placed = placed.join(open_lists, "sig")
+        if not whole:
+            placed = placed.groupBy("sig", "root").agg(F.min("set").alias("set"))
+        placed = materialize(placed.join(sketches, "set"))
+        a, b = placed.alias("x"), placed.alias("y")
+        pairs = (a.join(b, (F.col("x.sig") == F.col("y.sig")) & (F.col("x.root") < F.col("y.root"))
+                        & _may_link("x", "y", percent))
+                 .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct())
+        links = materialize(links.union(_linked(pairs, contents, percent)))
+        groups = components(links)
 
     sets = rows.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("key").alias("low"), F.count("*").alias("copies"))
     n_links = F.col("copies") - 1
