@@ -9,6 +9,7 @@ whole text.
 
 from __future__ import annotations
 
+import pickle
 from itertools import combinations
 
 import numpy as np
@@ -17,6 +18,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from abode.session import materialize
+
 # Language codes by family; a code that is not listed is a family of its own.
 FAMILIES = {
     "germanic": "en de nl sv da no nb nn is af lb",
@@ -29,9 +32,9 @@ FAMILIES = {
     "sinitic": "zh yue",
 }
 UNDETERMINED = "und"
-BUCKETS = 2048
+BUCKETS = 4096
 # The classifiers are fitted on at most this many documents of each language.
-SAMPLE = 300
+SAMPLE = 500
 _LETTER = regex.compile(r"\p{L}")
 # Lower-case letters and all bytes of other scripts stand; the rest is a gap.
 _BYTES = np.array([b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256)], np.uint32)
@@ -132,13 +135,18 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "l
                         y.append(c)
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), pa.array(y, pa.string())], ["x", "lang"])
 
-    # At most sample * languages keys: small enough to send to every task.
-    table = (labelled.join(F.broadcast(taken), "key").select("text", "lang")
-             .mapInArrow(rows, "x binary, lang string").toArrow())
-    if not table.num_rows:
+    def train(batches):
+        table = pa.Table.from_batches(list(batches))
+        x = np.frombuffer(b"".join(table.column("x").to_pylist()), np.float16).reshape(-1, BUCKETS)
+        model = pickle.dumps(LanguageModel(x.astype(np.float32), table.column("lang").to_pylist()))
+        yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], ["model"])
+
+    # At most sample * languages keys: small enough to send to every task, and
+    # their texts to train in one.  Only the model comes to the driver.
+    table = materialize(labelled.join(F.broadcast(taken), "key").select("text", "lang").mapInArrow(rows, "x binary, lang string"))
+    if table.isEmpty():
         return None
-    x = np.frombuffer(b"".join(table.column("x").to_pylist()), np.float16).reshape(-1, BUCKETS)
-    return LanguageModel(x.astype(np.float32), table.column("lang").to_pylist())
+    return pickle.loads(table.coalesce(1).mapInArrow(train, "model binary").first().model)
 
 
 def predict(docs: DataFrame, model: LanguageModel | None, text: str = "text",

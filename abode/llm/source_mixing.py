@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from abode.llm.training_order import encoder, rank_file, token_ids
+from abode.llm.byte_tokens import encoder, rank_file, token_ids
 from abode.session import materialize
 
 STEPS = 16
