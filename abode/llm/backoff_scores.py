@@ -12,6 +12,8 @@ the corpus counts in the same order, and the chunk joins them to its words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -74,26 +76,20 @@ def _chunks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(pack, schema)
 
 
-def _ngrams(words: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarray]:
-    """For each n up to ``order``, the hash of the n-gram that ends at each
-    word; 0 where the document has fewer words before it."""
-    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    out = [mix(words + ODD) | np.uint64(1)]
+def _ngrams(chunk: pa.Table | pa.RecordBatch, row: int, order: int) -> Iterator[np.ndarray]:
+    """For each n up to ``order`` in turn, the hash of the n-gram that ends at
+    each word of a chunk; 0 where the document has fewer words before it."""
+    lengths, vocabulary = (chunk.column(c)[row].values.to_numpy() for c in ("lengths", "vocabulary"))
+    words = vocabulary.view(np.uint64)[_expand(chunk.column("words")[row].as_py(), np.int32)]
+    place = np.arange(len(words), dtype=np.int32) - np.repeat(np.cumsum(lengths, dtype=np.int32) - lengths, lengths)
+    grams = mix(words + ODD) | np.uint64(1)
+    yield grams
     for n in range(2, order + 1):
         longer = np.zeros_like(words)
-        longer[1:] = extend(out[-1][:-1], words[1:]) | np.uint64(1)
+        longer[1:] = extend(grams[:-1], words[1:]) | np.uint64(1)
         longer[place < n - 1] = 0
-        out.append(longer)
-    return out
-
-
-def _distinct(chunk: pa.Table | pa.RecordBatch, row: int, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """The n-grams at each word of a chunk, and their distinct hashes with the
-    places and counts of each."""
-    lengths, vocabulary = (chunk.column(c)[row].values.to_numpy() for c in ("lengths", "vocabulary"))
-    words = vocabulary.view(np.uint64)[_expand(chunk.column("words")[row].as_py(), np.int32)]
-    grams = _ngrams(words, lengths, order)
-    return grams, *np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+        grams = longer
+        yield grams
 
 
 def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", order: int = 2,
@@ -114,17 +110,22 @@ def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", ord
     parts = 1 + n_words * order // PARTITION
 
     def send(batches):
+        width = np.uint64((2 ** 64 - 1) // parts)
         for batch in batches:
             for row in range(batch.num_rows):
-                _, found, _, counts = _distinct(batch, row, order)
-                # Each partition takes an equal range of hashes.
-                ends = np.searchsorted(found, np.arange(1, parts, dtype=np.uint64) * np.uint64((2 ** 64 - 1) // parts))
-                for part, (h, c) in enumerate(zip(np.split(found, ends), np.split(counts, ends))):
-                    yield pa.RecordBatch.from_pydict({
-                        "part": pa.array([part], pa.int32()), "chunk": batch.column("chunk").slice(row, 1),
-                        # Sorted hashes lie close together: their distances take less room.
-                        "ngrams": pa.array([_squeeze(np.diff(h, prepend=np.uint64(0)))], pa.binary()),
-                        "counts": pa.array([_squeeze(c.astype(np.uint32))], pa.binary())})
+                for n, grams in enumerate(_ngrams(batch, row, order)):
+                    found, counts = np.unique(grams[grams > 0], return_counts=True)
+                    # Each partition takes an equal range of hashes.  Only those
+                    # that get n-grams get a row, so rows never outnumber words.
+                    part = np.minimum(found // width, np.uint64(parts - 1)).astype(np.int64)
+                    starts = np.flatnonzero(np.diff(part, prepend=-1))
+                    for p, h, c in zip(part[starts], np.split(found, starts[1:]), np.split(counts, starts[1:])):
+                        yield pa.RecordBatch.from_pydict({
+                            "part": pa.array([p], pa.int64()), "chunk": batch.column("chunk").slice(row, 1),
+                            "n": pa.array([n], pa.int32()),
+                            # Sorted hashes lie close together: their distances take less room.
+                            "ngrams": pa.array([_squeeze(np.diff(h, prepend=np.uint64(0)))], pa.binary()),
+                            "counts": pa.array([_squeeze(c.astype(np.uint32))], pa.binary())})
 
     def count(table):
         hashes = [np.cumsum(_expand(x.as_py(), np.uint64), dtype=np.uint64) for x in table.column("ngrams")]
@@ -132,26 +133,31 @@ def backoff_scores(docs: DataFrame, key: str = "doc_id", text: str = "text", ord
         _, places = np.unique(np.concatenate(hashes), return_inverse=True)
         totals = np.bincount(places, np.concatenate(counts))[places].astype(np.int64)
         back = np.split(totals, np.cumsum([len(h) for h in hashes])[:-1])
-        return pa.table({"part": table.column("part"), "chunk": table.column("chunk"),
+        return pa.table({"part": table.column("part"), "chunk": table.column("chunk"), "n": table.column("n"),
                          "totals": pa.array(map(_squeeze, back), pa.binary())})
 
     def score(left, right):
         keys, lengths = left.column("keys")[0].values, left.column("lengths")[0].values.to_numpy()
-        grams, _, places, _ = _distinct(left, 0, order)
-        parts = sorted(zip(right.column("part").to_pylist(), right.column("totals").to_pylist()))
-        totals = np.concatenate([_expand(t, np.int64) for _, t in parts])[places].reshape(order, -1)
-        scores = np.log(totals[0] / n_words)
-        for n in range(1, order):
-            context = np.concatenate([[1], totals[n - 1][:-1]])
-            seen = (grams[n] != 0) & (totals[n] >= least)
-            possible = grams[n] != 0
-            scores = np.where(seen, np.log(totals[n] / context), scores + np.where(possible, np.log(BACKOFF), 0))
+        returned = sorted(zip(*(right.column(c).to_pylist() for c in ("n", "part", "totals"))))
+        scores = before = None
+        for n, grams in enumerate(_ngrams(left, 0, order)):
+            found, places = np.unique(grams, return_inverse=True)
+            totals = np.zeros(len(found), np.int64)
+            totals[found > 0] = np.concatenate([np.empty(0, np.int64), *(_expand(t, np.int64) for k, _, t in returned if k == n)])
+            totals = totals[places]
+            if n == 0:
+                scores = np.log(totals / n_words)
+            else:
+                seen = np.flatnonzero((grams > 0) & (totals >= least))
+                scores[grams > 0] += np.log(BACKOFF)
+                scores[seen] = np.log(totals[seen] / before[seen - 1])
+            before = totals
         sums = np.diff(np.concatenate([[0], np.cumsum(scores)])[np.concatenate([[0], np.cumsum(lengths)])])
         return pa.table({"key": keys, "n_words": pa.array(lengths, pa.int64()), "log_score": pa.array(sums, pa.float64())})
 
     totals = (chunks.select("chunk", "lengths", "vocabulary", "words").where(F.col("n_words") > 0)
-              .mapInArrow(send, "part int, chunk long, ngrams binary, counts binary")
-              .groupBy("part").applyInArrow(count, "part int, chunk long, totals binary"))
+              .mapInArrow(send, "part long, chunk long, n int, ngrams binary, counts binary")
+              .groupBy("part").applyInArrow(count, "part long, chunk long, n int, totals binary"))
     scored = (chunks.where(F.col("n_words") > 0).groupBy("chunk").cogroup(totals.groupBy("chunk"))
               .applyInArrow(score, f"key {kind}, n_words long, log_score double"))
     silent = (chunks.where(F.col("n_words") == 0)
