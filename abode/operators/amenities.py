@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from abode.functions.dates import utc_week
 from abode.functions.geo import cell_of, haversine_km
 from abode.operators import spatial
 from abode.operators.skew import salted_join
@@ -210,6 +211,33 @@ def amenity_counts(listings: DataFrame, classified: DataFrame,
         "listing_id", "category", "n", "first_poi_id")
 
 
+def amenity_changes(listings: DataFrame, exports: DataFrame, radius_km: float = AMENITY_RADIUS_KM) -> DataFrame:
+    """``(listing_id, week, category, n_before, n_after)`` for every week of
+    exports, after the first, that changed a listing's amenity count.
+
+    A node counts as last seen until an export shows it otherwise.  So each of its
+    states holds for a period, and only the states that begin or end in a week
+    are paired with listings, not the whole map of each week.
+    """
+    usable = exports.where((F.col("http_status") == 200) & F.col("elements").isNotNull())
+    first_week = usable.agg(F.min(utc_week(F.col("fetched_at")))).first()[0]
+    state = F.struct("lat", "lon", F.when(amenity_rule() | station_rule(), category()).alias("category"))
+    states = (node_versions(exports).groupBy("poi_id", utc_week(F.col("fetched_at")).alias("week"))
+              .agg(F.max_by(state, F.struct("fetched_at", "export_id")).alias("new")))
+    replaced = F.lag("new").over(Window.partitionBy("poi_id").orderBy("week"))
+    steps = (states.withColumn("old", replaced)
+             .select("poi_id", "week", F.explode(F.array(*[F.struct(F.col(c).alias("at"), F.lit(n).alias("step")) for c, n in (("new", 1), ("old", -1))])).alias("s"))
+             .select("poi_id", "week", "s.at.*", "s.step").where(F.col("category").isNotNull())
+             .groupBy("poi_id", "week", "lat", "lon", "category").agg(F.sum("step").alias("step")).where(F.col("step") != 0))
+    points = listing_points(listings)
+    changes = (point_pairs(points, materialize(steps), radius_km, keep=("week", "category", "step"))
+               .groupBy("lat", "lon", "category", "week").agg(F.sum("step").alias("change")).where(F.col("change") != 0))
+    upto = F.sum("change").over(Window.partitionBy("lat", "lon", "category").orderBy("week"))
+    per_point = materialize(changes.withColumn("n_after", upto).where(F.col("week") > F.lit(first_week)))
+    return salted_join(points, per_point, ["lat", "lon"], "listing_id").select(
+        "listing_id", "week", "category", (F.col("n_after") - F.col("change")).alias("n_before"), "n_after")
+
+
 def multi_radius_counts(listings: DataFrame, classified: DataFrame, radii_m=(500, 1000, 2000)) -> DataFrame:
     """Amenity counts at several radii from one join at the largest radius."""
     points = listing_points(listings)

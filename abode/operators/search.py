@@ -275,6 +275,34 @@ def search_many(listings: DataFrame, criteria: DataFrame, limit: int = RESULT_LI
             .select(key, "rank", "listing_id"))
 
 
+# ---------------------------------------------------------------------------
+# Searches that go on from earlier ones
+# ---------------------------------------------------------------------------
+
+CRITERIA_FIELDS = ("location", "distance", "age", "size", "price", "labels_to_exclude", "labels_to_include")
+
+
+def with_earlier_criteria(criteria: DataFrame) -> DataFrame:
+    """Criteria completed from the same session's earlier requests.
+
+    ``criteria`` has one row per ``request_id`` with its ``session_id`` and
+    ``received_at``.  Each criterion that is NULL takes the latest value given
+    before it, ties in time going by request_id; 0, '' and empty label lists are
+    values and stay.  A location other than two numbers counts as NULL.
+    ``inherited`` names what was taken over.  Requests without a session stand alone.
+    """
+    pair = (F.size("location") == 2) & ~F.exists("location", lambda x: x.isNull())
+    given = criteria.withColumn("location", F.when(pair, F.col("location")))
+    # Requests without a session each form a group of their own, not one large one.
+    alone = F.when(F.col("session_id").isNull(), F.col("request_id"))
+    before = (Window.partitionBy("session_id", alone).orderBy("received_at", "request_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    both = given.select("*", *[F.last(c, ignorenulls=True).over(before).alias(f"_{c}") for c in CRITERIA_FIELDS])
+    taken = [F.when(F.col(c).isNull() & F.col(f"_{c}").isNotNull(), F.lit(c)) for c in CRITERIA_FIELDS]
+    return both.select("request_id", *[F.coalesce(c, f"_{c}").alias(c) for c in CRITERIA_FIELDS],
+                       F.array_compact(F.array(*taken)).alias("inherited"))
+
+
 # ---------------------------------------------------------------------------
 # Searches with one criterion less
 # ---------------------------------------------------------------------------

@@ -74,6 +74,11 @@ def amenity_counts(spark: SparkSession, root: str) -> DataFrame:
     return amenity_counts_table(spark, root)
 
 
+def amenity_report_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """How each listing's amenity counts changed from one week of exports to the next."""
+    return A.amenity_changes(T.listings(spark, root), T.map_exports(spark, root))
+
+
 def amenity_ranking(spark: SparkSession, root: str) -> DataFrame:
     return A.rank_amenities(amenity_counts_table(spark, root)).select("listing_id", "category", "n", "rank")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from abode.functions.dates import utc_day
 from abode.operators import amenities as A
 from abode.operators import replies as RP
 from abode.operators import search as S
@@ -97,7 +98,7 @@ def search_results_with_score(spark: SparkSession, root: str) -> DataFrame:
 def request_status_daily(spark: SparkSession, root: str) -> DataFrame:
     """Requests per UTC day of receipt and reply status."""
     replies = reply_assembly(spark, root)
-    days = T.chat_requests(spark, root).select("request_id", request_jobs.utc_day(F.col("received_at")).alias("day"))
+    days = T.chat_requests(spark, root).select("request_id", utc_day(F.col("received_at")).alias("day"))
     return (days.join(replies.select("request_id", "status"), "request_id")
             .groupBy("day", "status").agg(F.count(F.lit(1)).alias("n_requests")))
 
@@ -108,6 +109,20 @@ def batch_search_current(spark: SparkSession, root: str) -> DataFrame:
     return S.search_many(materialize(merged), request_jobs.decoded_criteria(spark, root))
 
 
+def followup_search(spark: SparkSession, root: str) -> DataFrame:
+    """First matches of every decoded request, with criteria that it leaves open
+    taken from earlier requests of its session ('something cheaper')."""
+    sessions = T.chat_requests(spark, root).select("request_id", "session_id", "received_at")
+    completed = materialize(S.with_earlier_criteria(
+        request_jobs.decoded_criteria(spark, root).join(sessions, "request_id")))
+    found = (S.search_many(T.distinct_listings(spark, root), completed).groupBy("request_id")
+             .agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "listing_id"))),
+                              lambda m: m["listing_id"]).alias("found")))
+    ids = F.coalesce("found", F.array().cast("array<bigint>"))
+    return completed.join(found, "request_id", "left").select(
+        "request_id", "inherited", F.size(ids).alias("n_results"), ids.alias("listing_ids"))
+
+
 WIDENING_STEPS = (1, 2, 3, 4)
 
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from abode.functions.text import normalized_address
 from abode.operators import snapshot as SN
+from abode.operators.medians import medians
+from abode.plans import amenity_jobs, request_jobs
+from abode.session import materialize
 from abode.sources import tables as T
 
 QUALITY_COLUMNS = T.LISTING_COLUMNS[1:]
@@ -27,6 +30,22 @@ def listing_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+AREA = ["cell_lat", "cell_lon"]
+
+
+def area_market_report(spark: SparkSession, root: str) -> DataFrame:
+    """Listings, typical price and rail access per 0.01-degree cell, next to the
+    number of searches centered there."""
+    cell = [(F.floor(F.col(c) * 100) / 100).alias(name) for c, name in zip(("latitude", "longitude"), AREA)]
+    placed = SN.snapshot(T.listings(spark, root)).where("coords_ok").select("listing_id", "price", *cell)
+    placed = materialize(placed.join(amenity_jobs.transit_score(spark, root).select("listing_id", "score"), "listing_id"))
+    supply = placed.groupBy(*AREA).agg(F.count(F.lit(1)).alias("n_listings"), F.avg("score").alias("avg_score"))
+    prices = medians(placed.where("price > 0"), AREA, "price", "median_price")
+    return (supply.join(prices, AREA, "left").join(request_jobs.popular_search_centers(spark, root), AREA, "full")
+            .select(*AREA, F.coalesce("n_listings", F.lit(0)).cast("bigint").alias("n_listings"), "median_price", "avg_score",
+                    F.coalesce("n_requests", F.lit(0)).cast("bigint").alias("n_requests")))
+
+
 REPOST_KEYS = ["address", "price", "size", "bedroom", "living_room", "bathroom"]
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from abode.functions.dates import utc_day
 from abode.operators import requests as R
 from abode.operators import search as S
+from abode.operators import spatial
 from abode.session import materialize
 from abode.sources import tables as T
 
@@ -109,11 +111,6 @@ def session_activity(spark: SparkSession, root: str) -> DataFrame:
                  F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")))
 
 
-def utc_day(ts: F.Column) -> F.Column:
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-
-
 def distinct_messages_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct trimmed messages per day among valid requests."""
     return (validated_requests(spark, root).where(F.col("status") == "ok")
@@ -178,6 +175,21 @@ def popular_search_centers(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_requests")))
 
 
+def search_radius_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Requested radii by power of two, and how many pairs of request and listing
+    a grid of cubes as wide as the radius would bring together at each."""
+    searches = (decoded_criteria(spark, root)
+                .where((F.size("location") > 0) & (F.col("distance") > 0))
+                .select(F.col("location")[0].alias("lat"), F.col("location")[1].alias("lon"), "distance",
+                        spatial.width_level(F.col("distance")).alias("level")))
+    radii = searches.groupBy("level").agg(F.count(F.lit(1)).alias("n_requests"), F.min("distance").alias("min_km"),
+                                          F.max("distance").alias("max_km"))
+    listings = T.distinct_listings(spark, root).select(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    pairs = spatial.count_neighbours(searches, listings)
+    return radii.join(pairs, "level", "left").select(
+        "level", "n_requests", "min_km", "max_km", F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"))
+
+
 def unmatched_include_labels(spark: SparkSession, root: str) -> DataFrame:
     """Labels requests demand that no listing carries, with request counts."""
     demanded = (decoded_criteria(spark, root)
