@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abode.session import materialize
+from abode.session import materialize, shuffled
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -23,10 +23,10 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        links = (both.join(smallest, "a").where("b > a")
+        links = (both.join(shuffled(smallest), "a").where("b > a")
                  .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
         smallest = links.groupBy("a").agg(F.min("b").alias("low"))
-        links = (links.join(smallest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        links = (links.join(shuffled(smallest), "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(smallest).distinct())
         links = materialize(links)
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from abode.llm.components import components
 from abode.llm.hashing import ODD, mix
-from abode.session import materialize
+from abode.session import materialize, shuffled
 
 BITS = 4
 SHINGLE = 4
@@ -144,7 +144,7 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
 
     listed = prints.select("print").mapInArrow(list_keys, "key long, print long")
     shared = listed.groupBy("key").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.count("*").alias("n"))
-    members = materialize(listed.join(shared.where("n > 1").drop("n"), "key"))
+    members = materialize(listed.join(shuffled(shared.where("n > 1").drop("n")), "key"))
     tasks = 1 + members.where("tiles = 1").count() // TASK_ROWS
     # Every two tiles of a crowded key are a piece of work of their own.
     own = F.pmod(F.xxhash64("print"), F.col("tiles")).cast("int")
@@ -177,10 +177,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     rows = materialize(docs.mapInArrow(hash_texts, f"key {kind}, print long"))
     prints = materialize(rows.groupBy("print").agg(F.min("key").alias("low")))
     groups = components(fingerprint_links(prints))
-    placed = materialize(prints.join(groups, prints.print == groups.node, "left")
+    placed = materialize(prints.join(shuffled(groups), prints.print == groups.node, "left")
                          .select("print", "low", F.coalesce("root", "print").alias("root")))
     lowest = placed.groupBy("root").agg(F.min("low").alias("component_id"))
-    return (rows.join(placed.join(lowest, "root").select("print", "component_id"), "print")
+    return (rows.join(shuffled(placed.join(shuffled(lowest), "root").select("print", "component_id")), "print")
             .select(F.col("key").alias(key), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"))
 
 

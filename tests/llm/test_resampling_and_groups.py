@@ -170,3 +170,10 @@ def test_empty_tables(spark):
     assert resampling.draw(resampling.importance_weights(none, none), 25, 20, 7).count() == 0
     turns = spark.createDataFrame([], "conv_id BIGINT, turn BIGINT, role STRING, text STRING")
     assert repair.repair_report(turns, turns).count() == 0
+
+
+def test_fingerprint_groups_are_not_copied_whole_to_every_task(spark):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, None)], "doc_id BIGINT, text STRING")
+    found = simhash.similar_documents(docs)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3}
