@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from abode.functions.geo import haversine_km, haversine_py
 from abode.operators import search as S
 from abode.operators import skew
+from abode.session import materialize
 from tests.conftest import listing, listings_df
 
 LABEL_CASES = [
@@ -160,3 +161,18 @@ def test_salted_join_equals_plain_join(spark, monkeypatch):
     assert {r.k: r._salts for r in skew.hot_keys(big, ["k"], small).collect()} == {0: 7, 2: 3}
     got = sorted(tuple(r) for r in skew.salted_join(big, small, ["k"], "id").select("id", "k", "v").collect())
     assert got == want
+
+
+def test_searches_are_not_copied_whole_to_every_task(spark):
+    # Rows that repeat long values take far less room in a file than in memory.
+    criteria = materialize(spark.range(50_000).select((F.col("id") % 500).alias("term"), F.repeat(F.lit("x"), 300).alias("test")))
+    assert _broadcasts(skew.salted_join(spark.range(500).withColumn("term", F.col("id")), criteria, ["term"], "id")) == 0
+    asked = spark.createDataFrame([(1, [25.05, 121.52], 1.0, None, None, None, [], [])],
+                                  "request_id BIGINT, location ARRAY<DOUBLE>, distance DOUBLE, price STRING, age STRING, "
+                                  "size STRING, labels_to_exclude ARRAY<STRING>, labels_to_include ARRAY<STRING>")
+    found = S.search_many(listings_df(spark, [listing(1), listing(2, lat=24.0)]), asked)
+    assert _broadcasts(found) == 0 and [tuple(r) for r in found.collect()] == [(1, 1, 1)]
+
+
+def _broadcasts(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin")
