@@ -50,3 +50,12 @@ def test_amenities_are_counted_without_a_row_per_pair(spark):
     assert "ATAN2" not in counts._jdf.queryExecution().executedPlan().toString()
     near = A.nearby_pairs(listings_df(spark, homes), pois).groupBy("listing_id").agg(F.count("*").alias("n"), F.min("poi_id").alias("first"))
     assert {(r.listing_id, r.n, r.first_poi_id) for r in counts.collect()} == {tuple(r) for r in near.collect()}
+
+
+def test_cut_positions_are_not_counted_again(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "TILE_POINTS", 20)
+    homes = spark.createDataFrame(spots(6, 100), "lat DOUBLE, lon DOUBLE")
+    places = homes.withColumn("low", F.lit(1).cast("long"))
+    found = nearby.totals_around(homes, places, 1.0)
+    assert "sum(n#" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == found.select("lat", "lon").distinct().count() == homes.where("abs(lat) <= 180").distinct().count()
