@@ -256,9 +256,14 @@ def rank_amenities(counts: DataFrame) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def is_rail() -> Column:
+    """Whether a category is one that rail scores count."""
+    return F.col("category").isin([name for name, _ in STATION_CLASSES])
+
+
 def transit_scores(listing_ids: DataFrame, counts: DataFrame) -> DataFrame:
     """One point each for nearby metro, conventional and high-speed rail."""
-    flags = (counts.where(F.col("category").isin("mrt_station", "tra_station", "hsr_station"))
+    flags = (counts.where(is_rail())
              .groupBy("listing_id")
              .agg(*[F.max(F.col("category") == c).alias(f) for c, f in
                     (("mrt_station", "has_mrt"), ("tra_station", "has_tra"), ("hsr_station", "has_hsr"))]))

@@ -84,7 +84,9 @@ def amenity_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transit_score(spark: SparkSession, root: str) -> DataFrame:
-    return A.transit_scores(listing_ids(spark, root), amenity_counts_table(spark, root))
+    """Rail scores.  Other categories don't change them, so those aren't counted."""
+    rail = classified_pois(spark, root).where(A.is_rail())
+    return A.transit_scores(listing_ids(spark, root), A.amenity_counts(T.listings(spark, root), rail))
 
 
 def amenity_report(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Map tags, the grid distance join, counts and scores."""
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 from abode.functions.geo import haversine_py
 from abode.operators import amenities as A
 from abode.operators import spatial
+from abode.plans import amenity_jobs
+from abode.sources.tables import SCHEMAS
+from tests.conftest import listing, listings_df
 
 POI_DDL = "poi_id BIGINT, lat DOUBLE, lon DOUBLE, tags MAP<STRING,STRING>"
 
@@ -128,3 +132,16 @@ def test_corrected_rules_can_be_passed(spark):
     assert A.select_pois(pois).count() == 0
     fixed = A.select_pois(pois, equals_rules={"amenity": "bank"})
     assert [r.poi_id for r in fixed.collect()] == [1]
+
+
+def test_rail_scores_count_only_rail_stations(spark, tmp_path, monkeypatch):
+    tags = [{"railway": "station", "network": "台鐵"}, {"food": "cafe", "amenity": "cafe"}, {"food": "cafe", "amenity": "mrt_station"}]
+    elements = [("node", i, 25.05, 121.52, t) for i, t in enumerate(tags)]
+    exports = [(1, dt.datetime(2026, 4, 1), 25.05, 121.52, 1000, 200, elements)]
+    spark.createDataFrame(exports, SCHEMAS["map_exports"]).write.parquet(f"{tmp_path}/map_exports.parquet")
+    listings_df(spark, [listing(1, lat=25.05, lon=121.52), listing(2, lat=None, lon=None)]).write.parquet(f"{tmp_path}/listings.parquet")
+    counted, count = [], A.amenity_counts
+    monkeypatch.setattr(A, "amenity_counts", lambda listings, pois: counted.append(pois) or count(listings, pois))
+    scores = {r.listing_id: (r.has_mrt, r.has_tra, r.has_hsr, r.score) for r in amenity_jobs.transit_score(spark, str(tmp_path)).collect()}
+    assert scores == {1: (True, True, False, 2), 2: (False, False, False, 0)}
+    assert sorted(r.category for r in counted[0].collect()) == ["mrt_station", "tra_station"]
