@@ -11,9 +11,11 @@ A list per single shingle would do as well, but a passage that a third of all
 documents share would put them all on one list; whole blocks agree only
 between near copies.
 
-Copies are joined once, as one set.  A hashed bit pattern per set, which gives
-a lower bound of how much two sets differ, discards most remaining candidates;
-the others are compared shingle by shingle.
+Copies are joined once, as one set.  Bit patterns, which give a lower bound of
+how much two sets differ, discard most remaining candidates; the others are
+compared shingle by shingle.  One pattern can't tell large sets apart, so these
+are cut into parts by hash, with a pattern and blocks each.  Linked sets differ in
+at least one part by no more than their differences divided by the parts.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 from abode.llm.components import components
 from abode.llm.hashing import ODD, extend, mix, word_hashes
-from abode.session import materialize
+from abode.session import materialize, shuffled
 
 # A list entry costs about as much as this many subsets, since sets that meet
 # on a list still have to be compared.
@@ -40,7 +42,14 @@ SKETCH_WORDS = 4
 # With so many blocks and a similarity of at least 80%, two linked sets agree
 # only on blocks that both leave empty with a chance below 1e-18, about that of
 # two sets having equal hashes.  Empty blocks are then not listed.
+# Large sets have a part for every so many blocks.
 MANY_BLOCKS = 50
+# A signature's last bits name the part it belongs to: the size range and the part.
+MOST_PARTS = 1 << 10
+PART_BITS = 16
+WHOLE = (1 << PART_BITS) - 1
+# Size of the bit map that tells which texts may be read again.
+FILTER_WORDS = 1 << 18
 # Links are counted between tiles of a group, each of about so many sets and
 # shingles at most, in matrices of so many columns.
 TILE_SETS = 2000
@@ -84,8 +93,8 @@ class Signatures:
         return sum(comb(size, k) for k in range(self.spare(size) + 1))
 
     @functools.lru_cache(maxsize=10_000)
-    def ranges(self, size: int) -> list[tuple[int, int]]:
-        """Size ranges that hold a large set, as (number, blocks).  Each range
+    def ranges(self, size: int) -> list[tuple[int, int, int]]:
+        """Size ranges that hold a large set, as (number, parts, blocks of a part).  Each range
         starts where the last one started times RANGE, and reaches far enough
         to hold the largest partner of every size up to the next start."""
         found, k, start = [], 0, max(1, self.first_large * self.percent // 100)
@@ -93,48 +102,64 @@ class Signatures:
             after = max(start + 1, int(start * RANGE))
             end = (after - 1) * 100 // self.percent
             if size <= end:
-                found.append((k, 1 + (after - 1 + end) * (100 - self.percent) // (100 + self.percent)))
+                differing = (after - 1 + end) * (100 - self.percent) // (100 + self.percent)
+                parts = min(max(1, (differing + 1) // MANY_BLOCKS), MOST_PARTS)
+                found.append((k, parts, 1 + differing // parts))
             start, k = after, k + 1
         return found
 
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        """Signatures of a set given as sorted hashes."""
-        size, values, out = len(hashes), mix(hashes + ODD), []
+    def of(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Signatures of a set given as sorted hashes, the parts they belong to,
+        with how many parts the set has in that range, and the parts' sketches."""
+        size, values, found = len(hashes), mix(hashes + ODD), []
         if 0 < size < self.first_large:
             left_out = [np.array(c, np.uint64).sum(dtype=np.uint64)
                         for k in range(self.spare(size) + 1) for c in combinations(values, k)]
-            out = [values.sum(dtype=np.uint64) - np.array(left_out, np.uint64)]
+            listed = mix(values.sum(dtype=np.uint64) - np.array(left_out, np.uint64))
+            found.append((_with_part(listed, np.uint64(WHOLE)), [WHOLE], [1], sketch(hashes)))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
-        for number, blocks in self.ranges(size):
+        for number, parts, each in self.ranges(size):
             # The hashes are sorted, so each block is a stretch of them.
+            blocks = parts * each
             block = (hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
             edges = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
             place = np.arange(blocks, dtype=np.uint64) + np.uint64(number << 32) + np.uint64(1)
-            listed = mix(sums[edges[1:]] - sums[edges[:-1]] + place * ODD)
-            out.append(listed[edges[1:] > edges[:-1]] if blocks >= MANY_BLOCKS and self.percent >= 80 else listed)
-        return mix(np.concatenate(out)) if out else np.empty(0, np.uint64)
-
-
-def sketch(hashes: np.ndarray) -> np.ndarray:
-    """Parities of a set's elements over hashed places.  Two sketches differ
-    in no more places than their sets differ in elements."""
-    places = np.bincount((mix(hashes ^ ODD) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64),
-                         minlength=64 * SKETCH_WORDS)
+            listed = _with_part(mix(mix(sums[edges[1:]] - sums[edges[:-1]] + place * ODD)),
+                                np.uint64(number * MOST_PARTS) + np.arange(blocks, dtype=np.uint64) // np.uint64(each))
+            if each >= MANY_BLOCKS and self.percent >= 80:
+                listed = listed[edges[1:] > edges[:-1]]
+            found.append((listed, number * MOST_PARTS + np.arange(parts), np.full(parts, parts),
+                          sketch(hashes, block // np.uint64(each), parts)))
+        if not found:
+            return (np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3)
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _with_part(signatures: np.ndarray, part: np.ndarray) -> np.ndarray:
+    return signatures >> np.uint64(PART_BITS) << np.uint64(PART_BITS) | part
+
+
+def sketch(hashes: np.ndarray, part: np.ndarray | int = 0, parts: int = 1) -> np.ndarray:
+    """Parities of the elements of each part of a set over hashed places.  Two
+    sketches differ in no more places than their parts differ in elements."""
+    bits = 64 * SKETCH_WORDS
+    places = np.bincount((mix(hashes ^ ODD) % np.uint64(bits)).astype(np.int64) + np.int64(bits) * np.asarray(part, np.int64),
+                         minlength=bits * parts)
     return np.packbits((places & 1).astype(bool)).view(np.int64)
 
 
 def _sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """One row per document: key, size and id of its set, and, where the task
-    meets the set for the first time, its sketch and signatures."""
+    meets the set for the first time, its signatures, parts and sketches."""
     kind = docs.schema["key"].dataType.simpleString()
-    names = ["key", "n_shingles", "set", "sketch", "signatures"]
+    names = ["key", "n_shingles", "set", "signatures", "part", "parts", "sketch"]
 
     def run(batches):
         signatures, seen = Signatures(percent), set()
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                sizes, ids, sketches, lists = [], [], [], []
+                sizes, ids, lists = [], [], []
                 for value in batch.column("text"):
                     hashes = shingles(value.as_py(), n)
                     sizes.append(len(hashes))
@@ -145,17 +170,21 @@ def _sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                         if len(seen) > 1_000_000:
                             seen.clear()
                         seen.add(own)
-                    sketches.append(sketch(hashes) if new else None)
-                    lists.append(signatures.of(hashes).view(np.int64) if new else None)
+                    lists.append(signatures.of(hashes) if new else (None,) * 4)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                     pa.array(sketches, pa.list_(pa.int64())), pa.array(lists, pa.list_(pa.int64()))], names)
+                     *[pa.array([None if x[i] is None else x[i].astype(np.int64) for x in lists], pa.list_(pa.int64()))
+                       for i in range(4)]], names)
 
-    return docs.mapInArrow(run, f"key {kind}, n_shingles long, `set` long, sketch array<long>, signatures array<long>")
+    return docs.mapInArrow(run, f"key {kind}, n_shingles long, `set` long, signatures array<long>, "
+                                "part array<long>, parts array<long>, sketch array<long>")
 
 
-def _contents(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """The shingles of the wanted sets (``set``, ``key`` of one holder)."""
+def _contents(docs: DataFrame, holders: DataFrame, sets: DataFrame, n: int) -> DataFrame:
+    """The shingles of some sets.  ``holders`` has the key of one holder of each set.
+
+    A bit map of hashed keys, whose size doesn't grow with the input, keeps most
+    texts that aren't needed from being shuffled."""
     def run(batches):
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
@@ -167,17 +196,39 @@ def _contents(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
                      pa.array([h.view(np.int64) for h in hashes], pa.list_(pa.int64()))],
                     ["set", "found", "shingles"])
 
+    def place(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(64 * FILTER_WORDS))
+    wanted = materialize(holders.join(shuffled(sets), "set"))
+    bits = (wanted.groupBy(F.floor(place("holder") / 64).alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(holder), 64) as int))")).alias("bits")))
+    maybe = (docs.withColumn("word", F.floor(place("key") / 64)).join(F.broadcast(bits), "word")
+             .where(F.expr("getbit(bits, cast(pmod(xxhash64(key), 64) as int)) = 1")).select("key", "text"))
     # Other rows may have the same key; only one with the wanted set counts.
-    return (docs.join(wanted, docs.key.eqNullSafe(wanted.holder)).select("set", "text")
-            .mapInArrow(run, "`set` long, found long, shingles array<long>")
-            .where("`set` = found").drop("found").dropDuplicates(["set"]))
+    return materialize(maybe.join(shuffled(wanted), maybe.key.eqNullSafe(wanted.holder)).select("set", "text")
+                       .mapInArrow(run, "`set` long, found long, shingles array<long>")
+                       .where("`set` = found").drop("found").dropDuplicates(["set"]))
+
+
+def _sketches(rows: DataFrame) -> DataFrame:
+    """One row per part of each set."""
+    words = F.slice("sketch", F.col("i") * SKETCH_WORDS + 1, SKETCH_WORDS)
+    return (rows.where(F.col("signatures").isNotNull()).dropDuplicates(["set"])
+            .select("set", "n_shingles", "parts", "sketch", F.posexplode("part").alias("i", "part"))
+            .select("set", "part", "n_shingles", F.col("parts")[F.col("i")].alias("parts"), words.alias("sketch")))
+
+
+def _part() -> Column:
+    """The part that a signature belongs to."""
+    return F.col("sig").bitwiseAND(F.lit(WHOLE))
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
-    """False if the sketches of two sets already show too many differences."""
+    """False if the sizes of two sets, or the sketches of this part of them, already
+    show too many differences for it to be the part that differs least."""
+    x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     differing = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS))
-    most = (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * F.lit(100 - percent)
-    return differing * F.lit(100 + percent) <= most
+    return ((F.least(x, y) * 100 >= F.greatest(x, y) * percent)
+            & (differing * F.col(f"{a}.parts") * F.lit(100 + percent) <= (x + y) * F.lit(100 - percent)))
 
 
 def _linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
@@ -278,20 +329,25 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     firsts = (lists.groupBy("sig").agg(F.min("set").alias("first"), F.max("set").alias("last"))
               .where(F.col("first") < F.col("last")).drop("last"))
     shared = materialize(lists.join(firsts, "sig").dropDuplicates(["sig", "set"]))
-    holders = rows.where(F.col("signatures").isNotNull()).groupBy("set").agg(F.min("key").alias("holder"))
-    contents = materialize(_contents(docs, holders.join(shared.select("set").distinct(), "set"), n))
-    sketches = materialize(rows.where(F.col("signatures").isNotNull()).select("set", "n_shingles", "sketch")
-                           .dropDuplicates(["set"]))
-    pairs = shared.where("`set` <> first").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct()
-    pairs = (pairs.join(sketches.alias("x"), F.col("a") == F.col("x.set"))
-             .join(sketches.alias("y"), F.col("b") == F.col("y.set")).where(_may_link("x", "y", percent)).select("a", "b"))
-    first_links = materialize(_linked(pairs, contents, percent))
-    groups = components(first_links)
+    holders = materialize(rows.where(F.col("signatures").isNotNull()).groupBy("set").agg(F.min("key").alias("holder")))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        pairs = materialize(pairs)
+        contents = _contents(docs, holders, pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), n)
+        return _linked(pairs, contents, percent)
+
+    sketches = materialize(_sketches(rows).join(shared.select("set").distinct(), "set", "left_semi"))
+    pairs = (shared.where("`set` <> first")
+             .select(F.col("first").alias("a"), F.col("set").alias("b"), _part().alias("part")).distinct().alias("p"))
+    pairs = (pairs.join(sketches.alias("x"), (F.col("a") == F.col("x.set")) & (F.col("p.part") == F.col("x.part")))
+             .join(sketches.alias("y"), (F.col("b") == F.col("y.set")) & (F.col("p.part") == F.col("y.part")))
+             .where(_may_link("x", "y", percent)).select("a", "b").distinct())
+    found = materialize(compared(pairs))
+    groups = components(found)
 
     # What is left are sets on one list that are not yet in one group.  Comparing
     # one set of each group first joins most of these groups, which leaves few
     # sets to compare in full.
-    links = first_links
     for whole in (False, True):
         placed = shared.join(groups, shared.set == groups.node, "left").select(
             "sig", "set", F.coalesce("root", "set").alias("root"))
@@ -300,18 +356,19 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
         placed = placed.join(open_lists, "sig")
         if not whole:
             placed = placed.groupBy("sig", "root").agg(F.min("set").alias("set"))
-        placed = materialize(placed.join(sketches, "set"))
+        placed = materialize(placed.withColumn("part", _part()).join(sketches, ["set", "part"]).drop("part"))
         a, b = placed.alias("x"), placed.alias("y")
         pairs = (a.join(b, (F.col("x.sig") == F.col("y.sig")) & (F.col("x.root") < F.col("y.root"))
                         & _may_link("x", "y", percent))
                  .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct())
-        links = materialize(links.union(_linked(pairs, contents, percent)))
-        groups = components(links)
+        found = materialize(found.union(compared(pairs)))
+        groups = components(found)
 
     sets = rows.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("key").alias("low"), F.count("*").alias("copies"))
     n_links = F.col("copies") - 1
     if links:
         groups = materialize(groups)
+        contents = _contents(docs, holders, groups.select(F.col("node").alias("set")), n)
         counts = materialize(_link_counts(groups, contents, sets.select("set", "copies"), percent))
         sets, n_links = sets.join(counts, "set", "left"), n_links + F.coalesce("linked", F.lit(0))
     sets = (sets.withColumn("n_links", n_links).join(groups, sets.set == groups.node, "left")

@@ -105,6 +105,28 @@ def test_one_large_group_of_near_copies(spark):
     assert got == {i: (0, 299) for i in range(300)} | {300: (300, 0)}
 
 
+def test_long_texts_with_a_common_passage_are_told_apart_by_their_sketches(spark, monkeypatch):
+    compared, linked = [], ngram_join._linked
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return linked(pairs, *others)
+    monkeypatch.setattr(ngram_join, "_linked", counted)
+    passage = [f"w{i}" for i in range(2500)]
+    texts = [" ".join(passage + [f"x{i}-{j}" for j in range(500)]) for i in range(20)]
+    # Copies of the first text with edits all over, just similar enough and just not.
+    for edits in (52, 53):
+        words = texts[0].split()
+        for k in range(edits):
+            words[10 + 50 * k] = f"e{edits}-{k}"
+        texts.append(" ".join(words))
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in ngram_join.near_copies(docs(spark, texts)).collect()}
+    assert got == linked_groups(texts)
+    assert got[20][1:] == (0, 1) and got[21][1:] == (21, 0)
+    # Only the three texts that are near copies.
+    assert max(compared) <= 3
+
+
 def test_license_places(spark):
     texts = ["Copyright. SPDX-License-Identifier: Apache-2.0\nGNU Lesser General Public License v2.1, MIT license; "
              "the GNU General Public License, version 3 or later", "Limit License; permit licensee, mit  LICENSE",
