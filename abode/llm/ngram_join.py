@@ -26,7 +26,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from abode.llm.components import components
@@ -48,6 +48,8 @@ MANY_BLOCKS = 50
 MOST_PARTS = 1 << 10
 PART_BITS = 16
 WHOLE = (1 << PART_BITS) - 1
+# How many of a set's earlier lists are looked at to tell whether it met another set before.
+EARLIER_LISTS = 8
 # Size of the bit map that tells which texts may be read again.
 FILTER_WORDS = 1 << 18
 # Links are counted between tiles of a group, each of about so many sets and
@@ -231,6 +233,18 @@ def _may_link(a: str, b: str, percent: int) -> Column:
             & (differing * F.col(f"{a}.parts") * F.lit(100 + percent) <= (x + y) * F.lit(100 - percent)))
 
 
+def _meetings(placed: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets on one list that belong to different groups and may be linked.
+
+    Sets that agree on many blocks of a part are on as many lists together.  They
+    meet on the first, and not again where both come from a common earlier one."""
+    earlier = Window.partitionBy("set", "part").orderBy("sig").rowsBetween(-EARLIER_LISTS, -1)
+    placed = materialize(placed.withColumn("earlier", F.collect_list("sig").over(earlier)).drop("part"))
+    return (placed.alias("x").join(placed.alias("y"), (F.col("x.sig") == F.col("y.sig")) & (F.col("x.root") < F.col("y.root"))
+                                   & _may_link("x", "y", percent) & ~F.arrays_overlap("x.earlier", "y.earlier"))
+            .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")))
+
+
 def _linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     left = contents.select(F.col("set").alias("a"), F.col("shingles").alias("sa"))
@@ -342,8 +356,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     pairs = (pairs.join(sketches.alias("x"), (F.col("a") == F.col("x.set")) & (F.col("p.part") == F.col("x.part")))
              .join(sketches.alias("y"), (F.col("b") == F.col("y.set")) & (F.col("p.part") == F.col("y.part")))
              .where(_may_link("x", "y", percent)).select("a", "b").distinct())
-    found = materialize(compared(pairs))
-    groups = components(found)
+    groups = components(compared(pairs))
 
     # What is left are sets on one list that are not yet in one group.  Comparing
     # one set of each group first joins most of these groups, which leaves few
@@ -356,13 +369,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
         placed = placed.join(open_lists, "sig")
         if not whole:
             placed = placed.groupBy("sig", "root").agg(F.min("set").alias("set"))
-        placed = materialize(placed.withColumn("part", _part()).join(sketches, ["set", "part"]).drop("part"))
-        a, b = placed.alias("x"), placed.alias("y")
-        pairs = (a.join(b, (F.col("x.sig") == F.col("y.sig")) & (F.col("x.root") < F.col("y.root"))
-                        & _may_link("x", "y", percent))
-                 .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct())
-        found = materialize(found.union(compared(pairs)))
-        groups = components(found)
+        pairs = _meetings(placed.withColumn("part", _part()).join(sketches, ["set", "part"]), percent).distinct()
+        # The groups so far stand for all links found before.
+        groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(compared(pairs)))
 
     sets = rows.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("key").alias("low"), F.count("*").alias("copies"))
     n_links = F.col("copies") - 1

@@ -127,6 +127,13 @@ def test_long_texts_with_a_common_passage_are_told_apart_by_their_sketches(spark
     assert max(compared) <= 3
 
 
+def test_sets_meet_once_however_many_lists_they_share(spark):
+    lists = {1: range(40), 2: range(40), 3: range(25, 40), 4: range(50, 60)}
+    rows = [(sig, s, s, 0, 100, 1, [0] * ngram_join.SKETCH_WORDS) for s, sigs in lists.items() for sig in sigs]
+    placed = spark.createDataFrame(rows, "sig long, `set` long, root long, part long, n_shingles long, parts long, sketch array<long>")
+    assert sorted(map(tuple, ngram_join._meetings(placed, 80).collect())) == [(1, 2), (1, 3), (2, 3)]
+
+
 def test_license_places(spark):
     texts = ["Copyright. SPDX-License-Identifier: Apache-2.0\nGNU Lesser General Public License v2.1, MIT license; "
              "the GNU General Public License, version 3 or later", "Limit License; permit licensee, mit  LICENSE",
